@@ -110,9 +110,10 @@ class EffectsModel:
         """Add ``pred{i}`` per penalty (``pred`` when there is one penalty).
 
         ``unseen="null"`` leaves the prediction NULL when any factor value has no
-        effect; ``unseen="zero"`` counts a missing effect as 0.  Predictions are
-        not clipped to the rating scale.  Also adds ``_missing``, the number of
-        factor values of the row that have no effect.
+        effect (and, for a single penalty, also adds ``pred_fallback`` with missing
+        effects counted as 0); ``unseen="zero"`` counts a missing effect as 0.
+        Predictions are not clipped to the rating scale.  Also adds ``_missing``,
+        the number of factor values of the row that have no effect.
         """
         out = df
         looked_up = []
@@ -125,11 +126,13 @@ class EffectsModel:
         preds = {}
         for i in range(len(self.lams)):
             terms = [F.col(f"_b_{f}_{i}") for f in looked_up]
-            if unseen == "zero":
-                terms = [F.coalesce(t, F.lit(0.0)) for t in terms]
-            pred = F.lit(self.mu) + _sum_columns(terms) if terms else F.lit(self.mu)
+            zeroed = [F.coalesce(t, F.lit(0.0)) for t in terms]
+            strict = F.lit(self.mu) + _sum_columns(terms) if terms else F.lit(self.mu)
+            lenient = F.lit(self.mu) + _sum_columns(zeroed) if terms else F.lit(self.mu)
             name = "pred" if len(self.lams) == 1 else f"pred{i}"
-            preds[name] = pred.cast("double")
+            preds[name] = (lenient if unseen == "zero" else strict).cast("double")
+            if len(self.lams) == 1 and unseen != "zero":
+                preds["pred_fallback"] = lenient.cast("double")
         preds["_missing"] = missing
         out = out.withColumns(preds)
         return out.drop(*[f"_b_{f}_{i}" for f in looked_up for i in range(len(self.lams))])
@@ -152,6 +155,39 @@ class EffectsModel:
             F.count_if(F.col("_missing") > 0).alias("n_unseen"),
         )
 
+    def nested_rmse(self, df: DataFrame, target: str = "rating") -> DataFrame:
+        """``(k, rmse, n, n_scored)`` of the nested models using the first ``k``
+        factors, ``k = 0..K``, from a single lookup pass over ``df``.
+        Single-penalty models only; RMSE is strict as in :meth:`rmse`."""
+        if len(self.lams) != 1:
+            raise ValueError("nested_rmse() needs a single-penalty model; use at(i)")
+        out = df
+        for f in self.factors:
+            out = _lookup(out, self.tables[f], f, 1, f"_b_{f}_")
+        aggs = [F.count(F.lit(1)).alias("n")]
+        pred = F.lit(self.mu)
+        for k in range(len(self.factors) + 1):
+            if k:
+                pred = pred + F.col(f"_b_{self.factors[k - 1]}_0")
+            err = F.col(target) - pred
+            value = F.when(F.count(err) == F.count(F.lit(1)), F.sqrt(F.avg(err * err)))
+            if k and self.undefined[0]:
+                value = F.lit(None).cast("double")
+            aggs += [value.alias(f"rmse{k}"), F.count(err).alias(f"scored{k}")]
+        wide = out.agg(*aggs)
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(k).alias("k"),
+                    F.col(f"rmse{k}").alias("rmse"),
+                    F.col("n").alias("n"),
+                    F.col(f"scored{k}").alias("n_scored"),
+                )
+                for k in range(len(self.factors) + 1)
+            ]
+        )
+        return wide.select(F.inline(rows))
+
     def rmse_grid(self, df: DataFrame | None = None, target: str = "rating") -> DataFrame:
         """``(lam, rmse)`` for every penalty: on ``df`` when given, otherwise the
         training error from the fitted residuals (no extra lookups)."""

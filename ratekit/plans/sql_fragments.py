@@ -98,3 +98,39 @@ train_f AS (
 holdout_f AS (
   SELECT *, ts + 302400 - ((ts + 43200) % 604800 + 604800) % 604800 AS week FROM holdout
 )"""
+
+#: Feed lines stripped, split on '::' and checked in order; ``reason`` is NULL
+#: for a line that parses.
+FEED_CLASSIFIED = r"""
+feed_s AS (
+  SELECT regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS stripped, arrived_at, source_file
+  FROM rating_feed
+),
+feed_f AS (SELECT *, string_split(stripped, '::') AS f FROM feed_s),
+feed_t AS (
+  SELECT stripped, arrived_at, source_file, len(f) AS n_fields,
+         CASE WHEN regexp_full_match(f[1], '[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS user_id,
+         CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS item_id,
+         CASE WHEN regexp_full_match(f[3], '[0-9]+(\.[0-9]+)?') THEN TRY_CAST(f[3] AS DOUBLE) END AS rating,
+         CASE WHEN regexp_full_match(f[4], '[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS ts
+  FROM feed_f
+),
+feed_c AS (
+  SELECT *,
+         CASE WHEN stripped = '' THEN 'empty'
+              WHEN n_fields <> 4 THEN 'field_count'
+              WHEN user_id IS NULL THEN 'bad_user'
+              WHEN item_id IS NULL THEN 'bad_item'
+              WHEN rating IS NULL OR rating < 0.5 OR rating > 5 OR floor(rating * 2) <> rating * 2 THEN 'bad_rating'
+              WHEN ts IS NULL THEN 'bad_ts' END AS reason
+  FROM feed_t
+),
+feed_parsed AS (
+  SELECT user_id, item_id, rating, ts, arrived_at, source_file FROM feed_c WHERE reason IS NULL
+),
+feed_events AS (
+  SELECT user_id, item_id, rating, ts,
+         min(arrived_at) AS arrived_at,
+         first(source_file ORDER BY arrived_at, source_file) AS source_file
+  FROM feed_parsed GROUP BY user_id, item_id, rating, ts
+)"""

@@ -116,6 +116,14 @@ class RatingStudy:
         """The parsed item table, written once."""
         return self._once("items", lambda: self.write("items", catalog_src.parse_catalog(self.catalog_lines)))
 
+    @property
+    def catalog_rejects(self) -> DataFrame:
+        """Quarantined catalogue lines, written once."""
+        return self._once(
+            "catalog_rejects",
+            lambda: self.write("catalog_rejects", catalog_src.catalog_rejects(self.catalog_lines)),
+        )
+
     @property
     def enriched(self) -> DataFrame:
         """Valid ratings with title and genres, written once."""

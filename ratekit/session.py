@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,7 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this must be a folder every executor can reach (HDFS, S3, ...),
     named by ``spark.checkpoint.dir``.  Reliable checkpoints and the tables the
-    jobs write both live below it, so a lost executor never loses state.
+    jobs write both live below it, so a lost executor never loses state.  Only a
+    local-mode session without the setting gets a private scratch folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             configured = None
+    if not configured and sc.master.startswith("local"):
+        # Single-machine session: a private scratch folder is shared by construction.
+        configured = tempfile.mkdtemp(prefix="ratekit-checkpoints-")
     if not configured:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
