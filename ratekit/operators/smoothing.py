@@ -9,11 +9,18 @@ bounded table after Spark has aggregated the ratings to weeks.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The grouped pandas task runs this module's functions on the executors; ship
+# them with the task so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SMOOTH_SCHEMA = "point int, x0 double, fit double, se double, lower double, upper double"
 Z_95 = 1.96
 

@@ -197,12 +197,12 @@ SELECT item_id, n, sqrt(n) AS sqrt_n, resid / n AS raw, resid / (n + 1) AS regul
 
 _TOP = """,
 titles AS (SELECT DISTINCT item_id, title FROM train),
-ranked AS (
+top_ranked AS (
   SELECT e.item_id, t.title, e.effect, e.n,
          row_number() OVER (ORDER BY round(e.effect, 9) DESC, e.item_id) AS rank
   FROM e LEFT JOIN titles t ON e.item_id = t.item_id
 )
-SELECT CAST(rank AS INTEGER) AS rank, item_id, title, effect, n FROM ranked WHERE rank <= 10"""
+SELECT CAST(rank AS INTEGER) AS rank, item_id, title, effect, n FROM top_ranked WHERE rank <= 10"""
 
 TOP_ITEM_EFFECTS_SQL = _SHRINK + ",\ne AS (SELECT item_id, resid / n AS effect, n FROM s)" + _TOP
 TOP_ITEM_EFFECTS_REGULARIZED_SQL = (

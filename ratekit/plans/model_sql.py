@@ -143,8 +143,10 @@ curve AS (
 def best_lambda_sql(on: str) -> str:
     value = "train_rmse" if on == "train" else "holdout_rmse"
     return (fine_curve_cte(on) + f"""
-SELECT {_argmin('coarse')} AS lam_coarse, lam AS lam_fine, rmse AS {value}
-FROM curve WHERE rmse IS NOT NULL AND NOT isnan(rmse) ORDER BY rmse, lam LIMIT 1""")
+SELECT {_argmin('coarse')} AS lam_coarse, b.lam AS lam_fine, b.rmse AS {value}
+FROM (SELECT 1) one LEFT JOIN (
+  SELECT lam, rmse FROM curve WHERE rmse IS NOT NULL AND NOT isnan(rmse) ORDER BY rmse, lam LIMIT 1
+) b ON TRUE""")
 
 
 _TUNED_HEAD = """,
