@@ -11,7 +11,7 @@ WEEK_SECONDS = 604800
 FIRST_SUNDAY = 259200
 
 #: Whitespace stripped from both ends of raw lines: space, tab, CR and LF.
-_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
+EDGE_CHARS = " \t\r\n"
 
 
 def col_(c: str | Column) -> Column:
@@ -33,7 +33,7 @@ def nearest_week(ts: str | Column) -> Column:
 
 def strip_edges(c: str | Column) -> Column:
     """Remove leading and trailing spaces, tabs, carriage returns and line feeds."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    return F.trim(col_(c), F.lit(EDGE_CHARS))
 
 
 def is_valid_rating(rating: str | Column = "rating", ts: str | Column = "ts") -> Column:
