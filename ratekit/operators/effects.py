@@ -7,22 +7,30 @@ For an ordered list of factors and a penalty ``lam``::
     r_k    = r_(k-1) - b_k[factor_k]
     pred   = mu + b_1 + ... + b_K
 
-Each stage is one grouped aggregate and one lookup join.  A model can carry a
-whole grid of penalties at once: every effect table then has one effect column
-per penalty, computed in the same aggregation pass, so a 41-point sweep costs
-the same number of passes over the ratings as a single fit.
-
-Effect tables are reliably checkpointed as they are fitted.  That cuts the
-lineage (each stage depends on all earlier ones), survives executor loss, and
-keeps the hash partitioning of the aggregate, so the next lookup join shuffles
-only the ratings side.  Join strategies are left to adaptive execution, which
-broadcasts the genre and week tables (bounded by the number of genre
-combinations and weeks) and shuffle-joins user and item tables when they are
-large, splitting skewed partitions of blockbuster items or heavy users.
+Each stage is one grouped aggregate (partial-aggregated before its shuffle, so
+a blockbuster item or a heavy user collapses map-side) and one lookup join.  A
+model can carry a whole grid of penalties at once: every effect table then has
+one effect column per penalty, computed in the same aggregation pass, so a
+41-point sweep costs the same number of passes over the ratings as one fit.
+
+Rows stay narrow while they are shuffled.  The first factor's effect has the
+closed form ``s / (n + lam)`` for every penalty, so rows carry only its ``n``
+and ``s`` and derive the per-penalty residuals inside the next aggregate.
+Later lookups bring one column per penalty, but only the second factor needs a
+row shuffle in practice: effect tables whose measured size is under the
+session's broadcast threshold (genre combinations and weeks always are, users
+and items at small scale) are broadcast, and larger ones are shuffle-joined,
+where adaptive execution splits skewed keys.  The training error of every
+penalty comes from the last stage's group sums (``sum r^2 - 2 b s + n b^2``),
+with no extra pass over the rows.
+
+Effect tables are reliably checkpointed as they are fitted: that cuts the
+lineage (each stage depends on all earlier ones) and survives executor loss.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +39,8 @@ from pyspark.sql import functions as F
 FACTORS = ("item_id", "user_id", "genres", "week")
 #: Factors whose NULL value is a group of its own (uncatalogued items have NULL genres).
 NULL_GROUP_FACTORS = frozenset({"genres"})
+#: Bytes per effect-table row besides a string key: key or length word, count, one double per penalty.
+_ROW_OVERHEAD = 16
 
 
 def _sum_columns(cols: list[Column]) -> Column:
@@ -40,9 +50,44 @@ def _sum_columns(cols: list[Column]) -> Column:
     return total
 
 
+def _bytes(text: str) -> int:
+    """A Spark size setting (``10485760b``, ``64MB``, ``-1``) in bytes."""
+    m = re.fullmatch(r"\s*(-?\d+)\s*([kmgtp]?)i?b?\s*", text.lower())
+    if not m:
+        return -1
+    return int(m.group(1)) * 1024 ** "_kmgtp".index(m.group(2) or "_")
+
+
+def broadcast_limit(spark) -> int:
+    """The session's broadcast threshold in bytes (negative: never broadcast)."""
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+
+
+def measured_small(table: DataFrame, key: str, width: int) -> bool:
+    """Whether ``table`` (a materialized effect table) fits the broadcast threshold.
+
+    The bound is computed from the table itself: its row count times the bytes
+    of a row, with string keys measured, so a table that grows with the data
+    is shuffle-joined instead of broadcast.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    if limit < 0:
+        return False
+    is_string = dict(table.dtypes)[key] == "string"
+    key_bytes = F.sum(F.length(key)) if is_string else F.count(F.lit(1)) * 8
+    row = table.agg(F.count(F.lit(1)).alias("rows"), key_bytes.alias("key_bytes")).first()
+    size = int(row["rows"]) * (_ROW_OVERHEAD + 8 * width) + int(row["key_bytes"] or 0)
+    return size <= limit
+
+
 @dataclass
 class EffectsModel:
-    """``mu`` plus one effect table per factor, with one effect column per penalty."""
+    """``mu`` plus one effect table per factor, with one effect column per penalty.
+
+    ``tables[f]`` has columns ``(f, n, e0, e1, ...)``.  ``closed`` holds, for the
+    first factor, the narrow ``(f, n, s)`` table its effects are derived from,
+    and ``small`` whether each table is small enough to broadcast.
+    """
 
     mu: float
     n_rows: int
@@ -50,7 +95,9 @@ class EffectsModel:
     factors: tuple[str, ...]
     tables: dict[str, DataFrame]
     undefined: tuple[bool, ...]
-    residuals: DataFrame | None = field(default=None, repr=False)
+    closed: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    small: dict[str, bool] = field(default_factory=dict)
+    fit_sse: DataFrame | None = field(default=None, repr=False)
 
     # ----------------------------------------------------------------- access
     def effects(self, factor: str, index: int = 0) -> DataFrame:
@@ -62,38 +109,31 @@ class EffectsModel:
         tables = {
             f: t.select(f, "n", F.col(f"e{index}").alias("e0")) for f, t in self.tables.items()
         }
-        residuals = None
-        if self.residuals is not None:
-            residuals = self.residuals.select(
-                *self.factors, "_target", F.col(f"_r{index}").alias("_r0")
-            )
+        fit_sse = None
+        if self.fit_sse is not None:
+            fit_sse = self.fit_sse.select("n", F.col(f"sse{index}").alias("sse0"))
         return replace(
             self,
             lams=(self.lams[index],),
             tables=tables,
             undefined=(self.undefined[index],),
-            residuals=residuals,
+            fit_sse=fit_sse,
         )
 
     def prefix(self, k: int) -> "EffectsModel":
         """The nested model using only the first ``k`` factors (same effect values)."""
         factors = self.factors[:k]
         return replace(
-            self, factors=factors, tables={f: self.tables[f] for f in factors}, residuals=None
+            self,
+            factors=factors,
+            tables={f: self.tables[f] for f in factors},
+            closed={f: t for f, t in self.closed.items() if f in factors},
+            fit_sse=None,
         )
 
     def long_table(self, index: int = 0) -> DataFrame:
         """All effect tables as ``(factor, value, effect, n)`` plus a ``mu`` row."""
-        spark = next(iter(self.tables.values())).sparkSession if self.tables else None
-        parts = [
-            self.tables[f].select(
-                F.lit(f).alias("factor"),
-                F.col(f).cast("string").alias("value"),
-                F.col(f"e{index}").alias("effect"),
-                F.col("n").cast("bigint").alias("n"),
-            )
-            for f in self.factors
-        ]
+        spark = next(iter(self.tables.values())).sparkSession
         mu_row = spark.range(1).select(
             F.lit("mu").alias("factor"),
             F.lit(None).cast("string").alias("value"),
@@ -101,11 +141,52 @@ class EffectsModel:
             F.lit(self.n_rows).cast("bigint").alias("n"),
         )
         out = mu_row
-        for p in parts:
-            out = out.unionByName(p)
+        for f in self.factors:
+            out = out.unionByName(
+                self.tables[f].select(
+                    F.lit(f).alias("factor"),
+                    F.col(f).cast("string").alias("value"),
+                    F.col(f"e{index}").alias("effect"),
+                    F.col("n").cast("bigint").alias("n"),
+                )
+            )
         return out
 
     # ---------------------------------------------------------------- scoring
+    def lookup(self, df: DataFrame, prefix: str = "_b_") -> tuple[DataFrame, list[list[Column]], list[str]]:
+        """Join every factor's effects onto ``df``.
+
+        Returns the joined rows, per factor (in model order) the list of
+        per-penalty effect expressions (NULL when the row's value has none),
+        and the helper columns to drop afterwards.  A factor's penalties travel
+        as one array column, so wide grids keep the row schema small enough for
+        whole-stage code generation.  Shuffle joins run first, while the rows
+        are narrow; the closed-form factor brings two numbers only.
+        """
+        order = sorted(self.factors, key=lambda f: (self.small.get(f, False), f not in self.closed))
+        out = df
+        terms: dict[str, list[Column]] = {}
+        helpers: list[str] = []
+        for f in order:
+            if f in self.closed:
+                n, s = f"{prefix}{f}_n", f"{prefix}{f}_s"
+                right = self.closed[f].select(
+                    F.col(f).alias("_key"), F.col("n").alias(n), F.col("s").alias(s)
+                )
+                terms[f] = [_shrunk(F.col(s), F.col(n), lam) for lam in self.lams]
+                helpers += [n, s]
+            else:
+                name = f"{prefix}{f}"
+                width = len(self.lams)
+                right = self.tables[f].select(
+                    F.col(f).alias("_key"),
+                    F.array(*[F.col(f"e{i}") for i in range(width)]).alias(name),
+                )
+                terms[f] = [F.get(F.col(name), i) for i in range(width)]
+                helpers.append(name)
+            out = _join(out, right, f, self.small.get(f, False))
+        return out, [terms[f] for f in self.factors], helpers
+
     def predict(self, df: DataFrame, unseen: str = "null") -> DataFrame:
         """Add ``pred{i}`` per penalty (``pred`` when there is one penalty).
 
@@ -115,32 +196,30 @@ class EffectsModel:
         Predictions are not clipped to the rating scale.  Also adds ``_missing``,
         the number of factor values of the row that have no effect.
         """
-        out = df
-        looked_up = []
-        for f in self.factors:
-            out = _lookup(out, self.tables[f], f, len(self.lams), f"_b_{f}_")
-            looked_up.append(f)
-        missing = _sum_columns(
-            [F.when(F.col(f"_b_{f}_0").isNull(), 1).otherwise(0) for f in looked_up]
-        ) if looked_up else F.lit(0)
+        out, per_factor, helpers = self.lookup(df)
+        width = len(self.lams)
+        missing = (
+            _sum_columns([F.when(t[0].isNull(), 1).otherwise(0) for t in per_factor])
+            if per_factor
+            else F.lit(0)
+        )
         preds = {}
-        for i in range(len(self.lams)):
-            terms = [F.col(f"_b_{f}_{i}") for f in looked_up]
+        for i in range(width):
+            terms = [t[i] for t in per_factor]
             zeroed = [F.coalesce(t, F.lit(0.0)) for t in terms]
             strict = F.lit(self.mu) + _sum_columns(terms) if terms else F.lit(self.mu)
             lenient = F.lit(self.mu) + _sum_columns(zeroed) if terms else F.lit(self.mu)
-            name = "pred" if len(self.lams) == 1 else f"pred{i}"
+            name = "pred" if width == 1 else f"pred{i}"
             preds[name] = (lenient if unseen == "zero" else strict).cast("double")
-            if len(self.lams) == 1 and unseen != "zero":
+            if width == 1 and unseen != "zero":
                 preds["pred_fallback"] = lenient.cast("double")
         preds["_missing"] = missing
-        out = out.withColumns(preds)
-        return out.drop(*[f"_b_{f}_{i}" for f in looked_up for i in range(len(self.lams))])
+        return out.withColumns(preds).drop(*helpers)
 
     def rmse(self, df: DataFrame, target: str = "rating", unseen: str = "null") -> DataFrame:
         """One row: ``rmse`` (strict: NULL if any prediction is NULL or the model
-        is undefined), ``n`` rows and ``n_scored`` rows with a prediction.
-        Single-penalty models only."""
+        is undefined), ``n`` rows, ``n_scored`` rows with a prediction and
+        ``n_unseen`` rows with a value lacking an effect.  Single-penalty models only."""
         if len(self.lams) != 1:
             raise ValueError("rmse() needs a single-penalty model; use at(i)")
         scored = self.predict(df, unseen)
@@ -161,14 +240,12 @@ class EffectsModel:
         Single-penalty models only; RMSE is strict as in :meth:`rmse`."""
         if len(self.lams) != 1:
             raise ValueError("nested_rmse() needs a single-penalty model; use at(i)")
-        out = df
-        for f in self.factors:
-            out = _lookup(out, self.tables[f], f, 1, f"_b_{f}_")
+        out, per_factor, _ = self.lookup(df)
         aggs = [F.count(F.lit(1)).alias("n")]
         pred = F.lit(self.mu)
         for k in range(len(self.factors) + 1):
             if k:
-                pred = pred + F.col(f"_b_{self.factors[k - 1]}_0")
+                pred = pred + per_factor[k - 1][0]
             err = F.col(target) - pred
             value = F.when(F.count(err) == F.count(F.lit(1)), F.sqrt(F.avg(err * err)))
             if k and self.undefined[0]:
@@ -190,36 +267,58 @@ class EffectsModel:
 
     def rmse_grid(self, df: DataFrame | None = None, target: str = "rating") -> DataFrame:
         """``(lam, rmse)`` for every penalty: on ``df`` when given, otherwise the
-        training error from the fitted residuals (no extra lookups)."""
+        training error, read from the sums kept by the fit (no pass over rows).
+
+        On ``df`` a row lacks a prediction at every penalty or at none (a
+        penalty whose effects can be undefined is reported NULL as a whole), so
+        one count of unscorable rows and one sum of squares per penalty decide
+        every strict RMSE.
+        """
+        width = len(self.lams)
         if df is None:
-            if self.residuals is None:
-                raise ValueError("model has no fitted residuals")
-            rows, errs = self.residuals, [F.col(f"_r{i}") for i in range(len(self.lams))]
+            if self.fit_sse is None:
+                raise ValueError("model has no training error; fit it with fit_effects")
+            values = [F.sqrt(F.col(f"sse{i}") / F.col("n")) for i in range(width)]
+            wide = self.fit_sse
         else:
-            rows = self.predict(df)
-            names = ["pred"] if len(self.lams) == 1 else [f"pred{i}" for i in range(len(self.lams))]
-            errs = [F.col(target) - F.col(n) for n in names]
-        aggs = []
-        for i, e in enumerate(errs):
-            value = F.when(F.count(e) == F.count(F.lit(1)), F.sqrt(F.avg(e * e)))
-            if self.undefined[i]:
-                value = F.lit(None).cast("double")
-            aggs.append(value.alias(f"rmse{i}"))
-        wide = rows.agg(*aggs)
+            out, per_factor, _ = self.lookup(df)
+            missing = F.count_if(F.lit(False) if not per_factor else
+                                 _any([t[0].isNull() for t in per_factor])).alias("m")
+            sq = []
+            for i in range(width):
+                pred = F.lit(self.mu) + (_sum_columns([t[i] for t in per_factor]) if per_factor else F.lit(0.0))
+                err = F.col(target) - pred
+                sq.append(F.sum(err * err).alias(f"q{i}"))
+            wide = out.agg(F.count(F.lit(1)).alias("n"), missing, *sq)
+            values = [F.when(F.col("m") == 0, F.sqrt(F.col(f"q{i}") / F.col("n"))) for i in range(width)]
         pairs = F.array(
             *[
-                F.struct(F.lit(float(lam)).alias("lam"), F.col(f"rmse{i}").alias("rmse"))
+                F.struct(
+                    F.lit(float(lam)).alias("lam"),
+                    (F.lit(None).cast("double") if self.undefined[i] else values[i]).alias("rmse"),
+                )
                 for i, lam in enumerate(self.lams)
             ]
         )
         return wide.select(F.inline(pairs))
 
 
-def _lookup(df: DataFrame, table: DataFrame, factor: str, width: int, prefix: str) -> DataFrame:
-    """Left-join the effect columns of ``table`` onto ``df`` as ``{prefix}{i}``."""
-    right = table.select(
-        F.col(factor).alias("_key"), *[F.col(f"e{i}").alias(f"{prefix}{i}") for i in range(width)]
-    )
+def _any(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
+    return out
+
+
+def _shrunk(s: Column, n: Column, lam: float) -> Column:
+    """``s / (n + lam)``; NULL where the denominator is zero."""
+    return F.try_divide(s, n + F.lit(lam))
+
+
+def _join(df: DataFrame, right: DataFrame, factor: str, small: bool) -> DataFrame:
+    """Left-join ``right`` (keyed by ``_key``) onto ``df`` by ``factor``."""
+    if small:
+        right = F.broadcast(right)
     if factor in NULL_GROUP_FACTORS:
         cond = df[factor].eqNullSafe(right["_key"])
     else:
@@ -248,6 +347,7 @@ def fit_effects(
     """
     factors = tuple(factors)
     lams = tuple(float(x) for x in lams)
+    width = len(lams)
     rows = df.where(F.col(target).isNotNull()).select(
         *factors, F.col(target).cast("double").alias("_target")
     )
@@ -256,26 +356,42 @@ def fit_effects(
     if mu is None:
         mu = stats["mu"]
     mu = float(mu) if mu is not None else None
-    cur = rows.withColumns(
-        {f"_r{i}": F.col("_target") - F.lit(mu) for i in range(len(lams))}
+    base = rows.select(*factors, (F.col("_target") - F.lit(mu)).alias("_r"))
+    model = EffectsModel(
+        mu=mu, n_rows=n_rows, lams=lams, factors=(), tables={}, undefined=(False,) * width
     )
-    tables: dict[str, DataFrame] = {}
-    undefined = [False] * len(lams)
-    for f in factors:
-        grouped = cur.groupBy(f).agg(
-            F.count(F.lit(1)).alias("n"), *[F.sum(f"_r{i}").alias(f"_s{i}") for i in range(len(lams))]
-        )
-        table = _materialize(
-            grouped.select(
+    undefined = [False] * width
+    cur = base
+    residuals = [F.col("_r")] * width
+    for k, f in enumerate(factors):
+        last = k == len(factors) - 1
+        if k == 0:
+            # Closed form: one sum serves every penalty.
+            aggs = [F.count(F.lit(1)).alias("n"), F.sum("_r").alias("s")]
+            if last:
+                aggs.append(F.sum(F.col("_r") * F.col("_r")).alias("q"))
+            narrow = _materialize(base.groupBy(f).agg(*aggs))
+            table = narrow.select(
+                f, "n", *[_shrunk(F.col("s"), F.col("n"), lam).alias(f"e{i}") for i, lam in enumerate(lams)]
+            )
+            model.closed[f] = narrow.select(f, "n", "s")
+            sums = narrow.select(
                 f,
                 "n",
-                *[
-                    F.try_divide(F.col(f"_s{i}"), F.col("n") + F.lit(lam)).alias(f"e{i}")
-                    for i, lam in enumerate(lams)
-                ],
+                *[F.col("s").alias(f"s{i}") for i in range(width)],
+                *([F.col("q").alias(f"q{i}") for i in range(width)] if last else []),
             )
-        )
-        tables[f] = table
+        else:
+            aggs = [F.count(F.lit(1)).alias("n")]
+            aggs += [F.sum(r).alias(f"s{i}") for i, r in enumerate(residuals)]
+            if last:
+                aggs += [F.sum(r * r).alias(f"q{i}") for i, r in enumerate(residuals)]
+            sums = _materialize(cur.groupBy(f).agg(*aggs))
+            table = sums.select(
+                f, "n", *[_shrunk(F.col(f"s{i}"), F.col("n"), lam).alias(f"e{i}") for i, lam in enumerate(lams)]
+            )
+        model.tables[f] = table
+        model.small[f] = measured_small(table, f, width)
         zero_at = [i for i, lam in enumerate(lams) if lam < 0 and float(lam).is_integer()]
         if zero_at:
             hit = table.agg(
@@ -283,19 +399,23 @@ def fit_effects(
             ).first()
             for i in zero_at:
                 undefined[i] = undefined[i] or hit[f"z{i}"] > 0
-        cur = _lookup(cur, table, f, len(lams), "_b")
-        cur = cur.withColumns(
-            {f"_r{i}": F.col(f"_r{i}") - F.col(f"_b{i}") for i in range(len(lams))}
-        ).drop(*[f"_b{i}" for i in range(len(lams))])
-    return EffectsModel(
-        mu=mu,
-        n_rows=n_rows,
-        lams=lams,
-        factors=factors,
-        tables=tables,
-        undefined=tuple(undefined),
-        residuals=cur,
-    )
+        model.factors = factors[: k + 1]
+        if last:
+            # Sum over groups of sum((r - b)^2) = q - 2 b s + n b^2.
+            e = [_shrunk(F.col(f"s{i}"), F.col("n"), lam) for i, lam in enumerate(lams)]
+            model.fit_sse = sums.agg(
+                F.sum("n").alias("n"),
+                *[
+                    F.sum(F.col(f"q{i}") - 2 * e[i] * F.col(f"s{i}") + F.col("n") * e[i] * e[i]).alias(f"sse{i}")
+                    for i in range(width)
+                ],
+            )
+        else:
+            single = replace(model, factors=(f,), lams=lams)
+            cur, per_factor, _ = single.lookup(cur, prefix=f"_b{k}_")
+            residuals = [r - b for r, b in zip(residuals, per_factor[0])]
+    model.undefined = tuple(undefined)
+    return model
 
 
 def grouped_sums(df: DataFrame, key: str, mu: float, target: str = "rating") -> DataFrame:
