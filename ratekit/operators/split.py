@@ -17,6 +17,7 @@ so even a huge group of identical rows never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -205,22 +206,26 @@ def stage_for_split(
 def repair_cold_start(labelled: DataFrame, keys: tuple[str, ...] = ("user_id", "item_id")) -> DataFrame:
     """Add ``covered``: a candidate whose every key occurs among non-candidates.
 
-    One distinct-key table per key (partial-aggregated, so hot users and items
-    collapse before the shuffle) and a flag join each; the joins are on the keys
-    only, so NULL titles or genres never change membership.
+    Only candidates (a tenth of the rows) are joined: each key's distinct
+    values among the kept rows (partial-aggregated, so hot users and items
+    collapse before the shuffle) flag them with a left join on the key alone,
+    so NULL titles or genres never change membership.  Kept rows pass through
+    without a shuffle.
     """
     kept = labelled.where(~F.col("candidate"))
-    out = labelled
+    candidates = labelled.where(F.col("candidate"))
     flags = []
     for i, key in enumerate(keys):
         flag = f"_seen{i}"
         seen = kept.select(key).distinct().withColumn(flag, F.lit(True))
-        out = out.join(seen, key, "left")
+        candidates = candidates.join(seen, key, "left")
         flags.append(F.col(flag).isNotNull())
-    covered = F.col("candidate")
+    covered = F.lit(True)
     for f in flags:
         covered = covered & f
-    return out.withColumn("covered", covered).drop(*[f"_seen{i}" for i in range(len(keys))])
+    columns = labelled.columns
+    flagged = candidates.select(*columns, covered.alias("covered"))
+    return kept.select(*columns, F.lit(False).alias("covered")).unionByName(flagged)
 
 
 def draw_split(
@@ -230,15 +235,21 @@ def draw_split(
     seed: int = 1,
     hash_columns: tuple[str, str, str] = ("user_id", "item_id", "ts"),
     keys: tuple[str, ...] = ("user_id", "item_id"),
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> tuple[DataFrame, list[Cutoff], list[float]]:
     """Label every row of ``df`` (which should be materialized) with the draw.
 
-    Returns the labelled rows (``candidate``, ``covered`` and ``split``), the
-    per-stratum cut-offs and the cut points.
+    ``materialize`` stores the rows with their stratum and hash (for example
+    as a table in the shared work folder) so that the counting passes and the
+    labelling read the hash instead of recomputing it; without it the hash is
+    recomputed by every pass.  Returns the labelled rows (``candidate``,
+    ``covered`` and ``split``), the per-stratum cut-offs and the cut points.
     """
     columns = list(df.columns)
     cuts = exact_quantiles(df, target, QUARTILE_PROBS)
     staged = stage_for_split(df, target, cuts, seed, hash_columns)
+    if materialize is not None:
+        staged = materialize(staged)
     cutoffs = find_cutoffs(staged, share, columns, target)
     labelled = repair_cold_start(label_candidates(staged, cutoffs, columns, target), keys)
     labelled = labelled.withColumn(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ratekit.operators.effects import FACTORS, EffectsModel, fit_effects
 from ratekit.operators.split import draw_split
-from ratekit.session import new_work_dir
+from ratekit.session import new_work_dir, spread
 from ratekit.sources import catalog as catalog_src
 from ratekit.sources import feed as feed_src
 from ratekit.sources import ratings as ratings_src
@@ -129,15 +129,28 @@ class RatingStudy:
         """Valid ratings with title and genres, written once."""
         return self._once(
             "enriched",
-            lambda: self.write("enriched", ratings_src.enrich_ratings(self.ratings, self.items)),
+            lambda: self.write("enriched", spread(
+                ratings_src.enrich_ratings(self.ratings, self.items), "user_id", "item_id", "ts"
+            )),
         )
 
     # ---------------------------------------------------------------- split
     def _split(self) -> dict:
-        labelled, cutoffs, cuts = draw_split(self.enriched, share=self.share, seed=self.seed)
-        labelled = self.write("split_labels", labelled.select(*ENRICHED_COLUMNS, "stratum", "candidate", "covered", "split"))
-        train = self.write("train", labelled.where(F.col("split") == "train").select(*ENRICHED_COLUMNS))
-        holdout = self.write("holdout", labelled.where(F.col("split") == "holdout").select(*ENRICHED_COLUMNS))
+        """Draw the split and write it once, partitioned by ``split``, so the
+        train and holdout tables are partition-pruned reads of the same files."""
+        labelled, cutoffs, cuts = draw_split(
+            self.enriched,
+            share=self.share,
+            seed=self.seed,
+            materialize=lambda staged: self.write("split_staged", staged),
+        )
+        path = self.path("split")
+        labelled.select(*ENRICHED_COLUMNS, "stratum", "candidate", "covered", "split").write.partitionBy(
+            "split"
+        ).parquet(path)
+        labelled = self.spark.read.parquet(path)
+        train = labelled.where(F.col("split") == "train").select(*ENRICHED_COLUMNS)
+        holdout = labelled.where(F.col("split") == "holdout").select(*ENRICHED_COLUMNS)
         return {"labelled": labelled, "train": train, "holdout": holdout, "cutoffs": cutoffs, "cuts": cuts}
 
     @property

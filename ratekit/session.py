@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the library's jobs are tuned for.  Adaptive execution re-plans joins
 #: at runtime from measured sizes (broadcasting only sides that really are small)
@@ -68,6 +68,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` spread over at least as many partitions as the session has cores.
+
+    An input stored as a few large files (or one row group) is read by a few
+    tasks, and every table derived from it inherits that.  When the plan has
+    fewer partitions than the default parallelism the rows are redistributed
+    once, hashed on ``keys`` (which should spread the rows well; hashing
+    keeps retries deterministic without sorting); an input of many files is
+    returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
