@@ -250,12 +250,25 @@ def draw_split(
     staged = stage_for_split(df, target, cuts, seed, hash_columns)
     if materialize is not None:
         staged = materialize(staged)
+    labelled, cutoffs = draw_from_staged(staged, columns, share, target, keys)
+    return labelled, cutoffs, cuts
+
+
+def draw_from_staged(
+    staged: DataFrame,
+    columns: list[str],
+    share: Fraction = Fraction(1, 10),
+    target: str = "rating",
+    keys: tuple[str, ...] = ("user_id", "item_id"),
+) -> tuple[DataFrame, list[Cutoff]]:
+    """The draw over rows already carrying ``stratum`` and ``_h`` (see
+    :func:`stage_for_split`): labelled rows of ``columns`` and the cut-offs."""
     cutoffs = find_cutoffs(staged, share, columns, target)
     labelled = repair_cold_start(label_candidates(staged, cutoffs, columns, target), keys)
     labelled = labelled.withColumn(
         "split", F.when(F.col("covered"), F.lit("holdout")).otherwise(F.lit("train"))
     )
-    return labelled, cutoffs, cuts
+    return labelled, cutoffs
 
 
 def strata_sizes(staged: DataFrame, share: Fraction, target: str = "rating") -> DataFrame:

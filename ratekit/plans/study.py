@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.operators.effects import FACTORS, EffectsModel, fit_effects
-from ratekit.operators.split import draw_split
+from ratekit.operators.split import QUARTILE_PROBS, draw_from_staged, exact_quantiles, stage_for_split
 from ratekit.session import new_work_dir, spread
 from ratekit.sources import catalog as catalog_src
 from ratekit.sources import feed as feed_src
@@ -124,26 +124,36 @@ class RatingStudy:
             lambda: self.write("catalog_rejects", catalog_src.catalog_rejects(self.catalog_lines)),
         )
 
+    @property
+    def staged(self) -> DataFrame:
+        """Valid ratings with title and genres, plus the split's ``stratum``
+        and ordering hash ``_h``, written once.
+
+        The quartile cut points come from the valid ratings alone (enrichment
+        is a left join on a unique key, so it keeps every rating), and the
+        enriched rows are written together with their draw columns: one write
+        serves the enriched table and every pass of the split.
+        """
+        def build():
+            cuts = exact_quantiles(ratings_src.valid_ratings(self.ratings), "rating", QUARTILE_PROBS)
+            rows = spread(ratings_src.enrich_ratings(self.ratings, self.items), "user_id", "item_id", "ts")
+            staged = stage_for_split(rows, "rating", cuts, self.seed, ("user_id", "item_id", "ts"))
+            return self.write("enriched", staged), cuts
+
+        return self._once("staged", build)[0]
+
     @property
     def enriched(self) -> DataFrame:
-        """Valid ratings with title and genres, written once."""
-        return self._once(
-            "enriched",
-            lambda: self.write("enriched", spread(
-                ratings_src.enrich_ratings(self.ratings, self.items), "user_id", "item_id", "ts"
-            )),
-        )
+        """Valid ratings with title and genres (the written enriched table)."""
+        return self.staged.select(*ENRICHED_COLUMNS)
 
     # ---------------------------------------------------------------- split
     def _split(self) -> dict:
         """Draw the split and write it once, partitioned by ``split``, so the
         train and holdout tables are partition-pruned reads of the same files."""
-        labelled, cutoffs, cuts = draw_split(
-            self.enriched,
-            share=self.share,
-            seed=self.seed,
-            materialize=lambda staged: self.write("split_staged", staged),
-        )
+        staged = self.staged
+        cuts = self._memo["staged"][1]
+        labelled, cutoffs = draw_from_staged(staged, ENRICHED_COLUMNS, share=self.share)
         path = self.path("split")
         labelled.select(*ENRICHED_COLUMNS, "stratum", "candidate", "covered", "split").write.partitionBy(
             "split"
