@@ -70,14 +70,7 @@ def measured_small(table: DataFrame, key: str, width: int) -> bool:
     of a row, with string keys measured, so a table that grows with the data
     is shuffle-joined instead of broadcast.
     """
-    limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    is_string = dict(table.dtypes)[key] == "string"
-    key_bytes = F.sum(F.length(key)) if is_string else F.count(F.lit(1)) * 8
-    row = table.agg(F.count(F.lit(1)).alias("rows"), key_bytes.alias("key_bytes")).first()
-    size = int(row["rows"]) * (_ROW_OVERHEAD + 8 * width) + int(row["key_bytes"] or 0)
-    return size <= limit
+    return _table_facts(table, key, width, (), [])[0]
 
 
 @dataclass
@@ -351,26 +344,32 @@ def fit_effects(
     rows = df.where(F.col(target).isNotNull()).select(
         *factors, F.col(target).cast("double").alias("_target")
     )
-    stats = rows.agg(F.avg("_target").alias("mu"), F.count(F.lit(1)).alias("n")).first()
-    n_rows = int(stats["n"])
-    if mu is None:
-        mu = stats["mu"]
-    mu = float(mu) if mu is not None else None
-    base = rows.select(*factors, (F.col("_target") - F.lit(mu)).alias("_r"))
+    zero_at = [i for i, lam in enumerate(lams) if lam < 0 and float(lam).is_integer()]
+    undefined = [False] * width
     model = EffectsModel(
-        mu=mu, n_rows=n_rows, lams=lams, factors=(), tables={}, undefined=(False,) * width
+        mu=mu, n_rows=0, lams=lams, factors=(), tables={}, undefined=(False,) * width
     )
-    undefined = [False] * width
-    cur = base
-    residuals = [F.col("_r")] * width
+    cur = None
+    residuals: list[Column] = []
     for k, f in enumerate(factors):
         last = k == len(factors) - 1
         if k == 0:
-            # Closed form: one sum serves every penalty.
-            aggs = [F.count(F.lit(1)).alias("n"), F.sum("_r").alias("s")]
+            # Raw sums per value need no mean, so the first pass over the rows
+            # also yields mu; the residual sum is then sum(t) - n * mu, and one
+            # sum serves every penalty (closed form).
+            aggs = [F.count(F.lit(1)).alias("n"), F.sum("_target").alias("t")]
             if last:
-                aggs.append(F.sum(F.col("_r") * F.col("_r")).alias("q"))
-            narrow = _materialize(base.groupBy(f).agg(*aggs))
+                aggs.append(F.sum(F.col("_target") * F.col("_target")).alias("t2"))
+            raw = _materialize(rows.groupBy(f).agg(*aggs))
+            totals = [F.sum("n").alias("_rows"), F.sum("t").alias("_total")]
+            model.small[f], hits, facts = _table_facts(raw, f, width + 1, lams, zero_at, totals)
+            model.n_rows = int(facts["_rows"] or 0)
+            if model.mu is None and model.n_rows:
+                model.mu = facts["_total"] / model.n_rows
+            mu_ = F.lit(model.mu).cast("double")
+            narrow = raw.select(f, "n", (F.col("t") - F.col("n") * mu_).alias("s"),
+                                *([(F.col("t2") - 2 * mu_ * F.col("t") + F.col("n") * mu_ * mu_).alias("q")]
+                                  if last else []))
             table = narrow.select(
                 f, "n", *[_shrunk(F.col("s"), F.col("n"), lam).alias(f"e{i}") for i, lam in enumerate(lams)]
             )
@@ -381,6 +380,8 @@ def fit_effects(
                 *[F.col("s").alias(f"s{i}") for i in range(width)],
                 *([F.col("q").alias(f"q{i}") for i in range(width)] if last else []),
             )
+            cur = rows.select(*factors, (F.col("_target") - mu_).alias("_r"))
+            residuals = [F.col("_r")] * width
         else:
             aggs = [F.count(F.lit(1)).alias("n")]
             aggs += [F.sum(r).alias(f"s{i}") for i, r in enumerate(residuals)]
@@ -390,15 +391,10 @@ def fit_effects(
             table = sums.select(
                 f, "n", *[_shrunk(F.col(f"s{i}"), F.col("n"), lam).alias(f"e{i}") for i, lam in enumerate(lams)]
             )
+            model.small[f], hits, _ = _table_facts(sums, f, width, lams, zero_at)
+        for i in hits:
+            undefined[i] = True
         model.tables[f] = table
-        model.small[f] = measured_small(table, f, width)
-        zero_at = [i for i, lam in enumerate(lams) if lam < 0 and float(lam).is_integer()]
-        if zero_at:
-            hit = table.agg(
-                *[F.count_if(F.col("n") + F.lit(lams[i]) == 0).alias(f"z{i}") for i in zero_at]
-            ).first()
-            for i in zero_at:
-                undefined[i] = undefined[i] or hit[f"z{i}"] > 0
         model.factors = factors[: k + 1]
         if last:
             # Sum over groups of sum((r - b)^2) = q - 2 b s + n b^2.
@@ -418,6 +414,28 @@ def fit_effects(
     return model
 
 
+def _table_facts(
+    table: DataFrame,
+    key: str,
+    width: int,
+    lams: tuple[float, ...],
+    zero_at: list[int],
+    extra: list[Column] | None = None,
+) -> tuple[bool, list[int], dict]:
+    """One pass over a materialized effect table: whether it fits the broadcast
+    threshold (see :func:`measured_small`), the penalties whose denominator
+    ``n + lam`` is zero somewhere, and any ``extra`` aggregates."""
+    is_string = dict(table.dtypes)[key] == "string"
+    key_bytes = F.sum(F.length(key)) if is_string else F.count(F.lit(1)) * 8
+    aggs = [F.count(F.lit(1)).alias("_n_rows"), key_bytes.alias("_key_bytes")]
+    aggs += [F.count_if(F.col("n") + F.lit(lams[i]) == 0).alias(f"_z{i}") for i in zero_at]
+    row = table.agg(*aggs, *(extra or [])).first()
+    size = int(row["_n_rows"]) * (_ROW_OVERHEAD + 8 * width) + int(row["_key_bytes"] or 0)
+    limit = broadcast_limit(table.sparkSession)
+    small = 0 <= limit and size <= limit
+    return small, [i for i in zero_at if row[f"_z{i}"] > 0], row.asDict()
+
+
 def grouped_sums(df: DataFrame, key: str, mu: float, target: str = "rating") -> DataFrame:
     """``(key, n, resid_sum)`` around ``mu``: the one aggregate behind raw and
     shrunken first-factor effects at any penalty."""
