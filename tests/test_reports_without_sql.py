@@ -46,7 +46,7 @@ def test_approx_quartiles_lie_within_rank_error(spark, data_root, folder):
             assert lo + 1 - 0.001 * n <= target + 1 and target <= hi + 0.001 * n
 
 
-def _loess_reference(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.75):
+def _loess_direct(x: np.ndarray, y: np.ndarray, at: np.ndarray, span: float = 0.75):
     """Weighted least squares quadratic at each point, solved directly."""
     q = int(np.floor(span * len(x)))
     rows = []
@@ -69,8 +69,8 @@ def test_weekly_smooth_matches_direct_least_squares(spark, data_root, folder):
     x = weekly["week"].to_numpy(dtype=float)
     y = weekly["avg_rating"].to_numpy(dtype=float)
     grid = np.linspace(x[0], x[-1], 80)
-    at_grid = _loess_reference(x, y, grid)
-    at_obs = _loess_reference(x, y, x)
+    at_grid = _loess_direct(x, y, grid)
+    at_obs = _loess_direct(x, y, x)
     resid = y - at_obs @ y
     s = np.sqrt(np.sum(resid**2) / (len(x) - 2 * np.trace(at_obs) + np.sum(at_obs**2)))
     fit = at_grid @ y
