@@ -14,7 +14,7 @@ def run_report(study: RatingStudy) -> DataFrame:
 
     1. parse the catalogue and quarantine bad lines (``items``, ``catalog_rejects``);
     2. validate the rating history (``quality_report``) and enrich valid rows;
-    3. draw the split and write ``train`` and ``holdout``;
+    3. draw the split and write it partitioned into ``train`` and ``holdout``;
     4. fit, sweep and tune; write ``regularized_effects`` and ``best_lambda``;
     5. write and return the ``results`` table.
 

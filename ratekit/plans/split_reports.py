@@ -12,8 +12,10 @@ from ratekit.sources.ratings import ENRICHED_COLUMNS
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every enriched rating labelled 'train' or 'holdout'.  The train and
-    holdout tables are written as part of the split."""
+    """Every enriched rating labelled 'train' or 'holdout'.  The split is
+    written once, partitioned by label: its ``split=train`` and
+    ``split=holdout`` folders are the train and holdout tables, and reading
+    one of them prunes the other."""
     return RatingStudy.of(spark, data_dir).labelled.select(*ENRICHED_COLUMNS, "split")
 
 
