@@ -30,12 +30,13 @@ lineage (each stage depends on all earlier ones) and survives executor loss.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratekit.session import broadcast_limit
+
 FACTORS = ("item_id", "user_id", "genres", "week")
 #: Factors whose NULL value is a group of its own (uncatalogued items have NULL genres).
 NULL_GROUP_FACTORS = frozenset({"genres"})
@@ -50,19 +51,6 @@ def _sum_columns(cols: list[Column]) -> Column:
     return total
 
 
-def _bytes(text: str) -> int:
-    """A Spark size setting (``10485760b``, ``64MB``, ``-1``) in bytes."""
-    m = re.fullmatch(r"\s*(-?\d+)\s*([kmgtp]?)i?b?\s*", text.lower())
-    if not m:
-        return -1
-    return int(m.group(1)) * 1024 ** "_kmgtp".index(m.group(2) or "_")
-
-
-def broadcast_limit(spark) -> int:
-    """The session's broadcast threshold in bytes (negative: never broadcast)."""
-    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
-
-
 def measured_small(table: DataFrame, key: str, width: int) -> bool:
     """Whether ``table`` (a materialized effect table) fits the broadcast threshold.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -68,6 +69,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _bytes(text: str) -> int:
+    """A Spark size setting (``10485760b``, ``64MB``, ``-1``) in bytes."""
+    m = re.fullmatch(r"\s*(-?\d+)\s*([kmgtp]?)i?b?\s*", text.lower())
+    if not m:
+        return -1
+    return int(m.group(1)) * 1024 ** "_kmgtp".index(m.group(2) or "_")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (negative: never broadcast)."""
+    return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b"))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` spread over at least as many partitions as the session has cores.
 

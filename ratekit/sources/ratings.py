@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import is_valid_rating, nearest_week
+from ratekit.session import broadcast_limit
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 ENRICHED_COLUMNS = RATING_COLUMNS + ["title", "genres"]
@@ -40,22 +41,28 @@ def with_time_columns(df: DataFrame, ts: str = "ts") -> DataFrame:
 def quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Counts of validation checks over the raw rating history, one row per check.
 
-    Three aggregates: one scan with a flag join for the row-level checks, and one
-    distinct-row aggregate (partial-aggregated, so mass double submissions
-    collapse map-side) that serves both the repeat count and the re-rated pairs.
+    No rating row is joined: the row-level checks are one scan; uncatalogued
+    ratings are counted per item first (partial-aggregated, so the history
+    collapses to one row per item before any shuffle) and only those per-item
+    counts meet the item table; one distinct-row aggregate (mass double
+    submissions collapse map-side) serves both the repeat count and the
+    re-rated pairs.
     """
     r = F.col("rating")
-    known = items.select("item_id").distinct().withColumn("_known", F.lit(True))
-    flagged = ratings.join(known, "item_id", "left")
     off_scale = r.isNotNull() & ((r < 0.5) | (r > 5.0) | (F.floor(r * 2) != r * 2))
-    row_checks = flagged.agg(
+    row_checks = ratings.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(r.isNull()).alias("null_rating"),
         F.count_if(F.col("ts").isNull()).alias("null_ts"),
         F.count_if(off_scale).alias("off_scale"),
-        F.count_if(F.col("_known").isNull()).alias("uncatalogued"),
         F.count_if(is_valid_rating("rating", "ts")).alias("valid"),
     )
+    uncatalogued = (
+        ratings.groupBy("item_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(items.select("item_id"), "item_id", "left_anti")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("uncatalogued"))
+    )
     distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     repeats = distinct_rows.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("exact_repeats")
@@ -70,6 +77,7 @@ def quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
              "uncatalogued", "valid", "rerated_pairs"]
     long = (
         row_checks.unpivot([], row_checks.columns, "check", "n")
+        .unionByName(uncatalogued.unpivot([], ["uncatalogued"], "check", "n"))
         .unionByName(repeats.unpivot([], ["exact_repeats"], "check", "n"))
         .unionByName(rerated.unpivot([], ["rerated_pairs"], "check", "n"))
     )
@@ -80,10 +88,23 @@ def quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
 
 def orphan_item_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """Rated items with no catalogue entry, with their valid-rating counts,
-    distinct raters and first and last rating times."""
-    return (
-        valid_ratings(ratings)
+    distinct raters and first and last rating times.
+
+    Orphan ids are found from per-item counts (the history collapses to one
+    row per item before any shuffle); the ratings of those items are then
+    picked with a semi join that broadcasts the id list when its measured
+    size allows, so the history is not shuffled to find a small set of rows.
+    """
+    valid = valid_ratings(ratings)
+    orphans = (
+        valid.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
         .join(items.select("item_id"), "item_id", "left_anti")
+        .select("item_id")
+    )
+    if _fits_broadcast(orphans, 8):
+        orphans = F.broadcast(orphans)
+    return (
+        valid.join(orphans, "item_id", "left_semi")
         .groupBy("item_id")
         .agg(
             F.count(F.lit(1)).alias("n_ratings"),
@@ -92,3 +113,10 @@ def orphan_item_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
+
+
+def _fits_broadcast(df: DataFrame, row_bytes: int) -> bool:
+    """Whether ``df`` (rows of about ``row_bytes``) fits the session's
+    broadcast threshold, counted rather than estimated."""
+    limit = broadcast_limit(df.sparkSession)
+    return limit >= 0 and df.count() * (row_bytes + 16) <= limit
