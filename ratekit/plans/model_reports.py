@@ -138,7 +138,9 @@ def _top_effects(study: RatingStudy, effects: DataFrame) -> DataFrame:
     ranked = top_groups(
         effects.withColumn("_key", F.round("effect", RANK_DECIMALS)), "item_id", 10, by="_key"
     )
-    titles = study.train.select("item_id", "title").distinct()
+    # At most ten ids, so broadcasting them is bounded; only their rows are read for titles.
+    ids = F.broadcast(ranked.select("item_id"))
+    titles = study.train.join(ids, "item_id", "left_semi").select("item_id", "title").distinct()
     return ranked.join(titles, "item_id", "left").select(
         "rank", "item_id", "title", "effect", "n"
     )
