@@ -110,14 +110,18 @@ def feed_rmse_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_cold_start_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed events the trained model cannot fully score, by cause."""
     study = _study(spark, data_dir)
-    train = study.train_features
+    # The fitted model's effect tables hold exactly the values seen in train,
+    # already materialized and measured, so no pass over train is needed.
+    model = study.model()
     events = study.feed_events.join(
         study.items.select("item_id", "genres"), "item_id", "left"
     ).withColumn("week", nearest_week("ts"))
     flagged = events
     causes = {"user_id": "new_user", "item_id": "new_item", "genres": "new_genres", "week": "new_week"}
     for key, cause in causes.items():
-        seen = train.select(F.col(key).alias("_k")).distinct().withColumn(f"_seen_{key}", F.lit(True))
+        seen = model.tables[key].select(F.col(key).alias("_k"), F.lit(True).alias(f"_seen_{key}"))
+        if model.small.get(key, False):
+            seen = F.broadcast(seen)
         cond = flagged[key].eqNullSafe(seen["_k"]) if key == "genres" else flagged[key] == seen["_k"]
         flagged = flagged.join(seen, cond, "left").drop("_k")
     new = {cause: F.col(f"_seen_{key}").isNull() for key, cause in causes.items()}
