@@ -20,6 +20,7 @@ from ratekit.operators.history import current_ratings, merge_events
 from ratekit.operators.sampling import presence_matrix, presence_sample, sample_keys
 from ratekit.operators.split import draw_split
 from ratekit.sources import catalog, feed
+from ratekit.sources.ratings import orphan_item_ratings
 from ratekit.sources.tables import FEED_SCHEMA, RATINGS_SCHEMA
 
 
@@ -283,3 +284,27 @@ def test_presence_sample_and_matrix_hold_every_rated_pair(spark):
     assert len(wide) == 100
     back = wide.melt(id_vars="user_id", var_name="item_id", value_name="x").dropna()
     assert {(int(u), int(i)) for u, i in back[["user_id", "item_id"]].itertuples(index=False)} == set(got)
+
+
+def test_effects_without_broadcast_match_brute_force(spark, fit_rows):
+    """The shuffle-join path taken when effect tables are too large to broadcast."""
+    factors = ("item_id", "user_id", "genres", "week")
+    df = spark.createDataFrame(fit_rows, "user_id bigint, item_id bigint, genres string, week bigint, rating double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        model = fit_effects(df, factors, (0.0, 1.0))
+        assert not any(model.small.values())
+        mu, tables, train_rmse = _brute_effects(fit_rows, factors, 1.0)
+        got = {(r["genres"] if r["genres"] is not None else "<null>"): r["effect"]
+               for r in model.effects("genres", 1).collect()}
+        assert got == pytest.approx(tables["genres"].to_dict())
+        curve = {r["lam"]: r["rmse"] for r in model.rmse_grid(df).collect()}
+        assert curve[1.0] == pytest.approx(train_rmse)
+        ratings = spark.createDataFrame([(1, 10, 4.0, 5), (2, 99, 3.0, 6), (3, 99, 2.0, 7), (3, 98, None, 8)],
+                                        RATINGS_SCHEMA)
+        items = spark.createDataFrame([(10, "A", "Drama")], "item_id bigint, title string, genres string")
+        orphans = {r["item_id"]: (r["n_ratings"], r["n_users"]) for r in orphan_item_ratings(ratings, items).collect()}
+        assert orphans == {99: (2, 2)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
