@@ -44,9 +44,9 @@ def quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
     No rating row is joined: the row-level checks are one scan; uncatalogued
     ratings are counted per item first (partial-aggregated, so the history
     collapses to one row per item before any shuffle) and only those per-item
-    counts meet the item table; one distinct-row aggregate (mass double
-    submissions collapse map-side) serves both the repeat count and the
-    re-rated pairs.
+    counts meet the item table; one distinct-row aggregate, over rows hashed
+    once on the user-item pair, serves both the repeat count and the re-rated
+    pairs.
     """
     r = F.col("rating")
     off_scale = r.isNotNull() & ((r < 0.5) | (r > 5.0) | (F.floor(r * 2) != r * 2))
@@ -63,7 +63,13 @@ def quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
         .join(items.select("item_id"), "item_id", "left_anti")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("uncatalogued"))
     )
-    distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Hashed once on the pair: the distinct-row aggregate and the re-rated
+    # pair count below both run in that layout without another exchange.
+    distinct_rows = (
+        ratings.repartition("user_id", "item_id")
+        .groupBy(*RATING_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     repeats = distinct_rows.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("exact_repeats")
     )
