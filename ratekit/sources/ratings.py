@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import is_valid_rating, nearest_week
-from ratekit.session import broadcast_limit
+from ratekit.session import broadcast_limit, checkpoint_root
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 ENRICHED_COLUMNS = RATING_COLUMNS + ["title", "genres"]
@@ -102,10 +102,14 @@ def orphan_item_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     size allows, so the history is not shuffled to find a small set of rows.
     """
     valid = valid_ratings(ratings)
+    checkpoint_root(ratings.sparkSession)
+    # Reliably checkpointed: the history is scanned once to find the ids, and
+    # the size check and the semi join both read the small stored list.
     orphans = (
         valid.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
         .join(items.select("item_id"), "item_id", "left_anti")
         .select("item_id")
+        .checkpoint(eager=True)
     )
     if _fits_broadcast(orphans, 8):
         orphans = F.broadcast(orphans)
