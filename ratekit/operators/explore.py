@@ -18,27 +18,26 @@ EDGE_TOLERANCE = 1e-8
 
 
 def profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per column: name, type, row count, NULL count, distinct non-null values."""
+    """One row per column: name, type, row count, NULL count, distinct non-null values.
+
+    One aggregate per column rather than one aggregate with a distinct count
+    per column: Parquet reads only that column for each (the same bytes in
+    total as one wide scan), each distinct count runs as a plain two-phase
+    aggregate over one column's values, and no row is replicated per column.
+    """
     columns = columns or df.columns
     types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_nd{i}"))
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.lit(types[c]).alias("type"),
-                F.col("_rows").alias("n_rows"),
-                (F.col("_rows") - F.col(f"_nn{i}")).alias("n_null"),
-                F.col(f"_nd{i}").alias("n_distinct"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return wide.select(F.inline(rows))
+    out = None
+    for c in columns:
+        part = df.select(c).agg(
+            F.lit(c).alias("column"),
+            F.lit(types[c]).alias("type"),
+            F.count(F.lit(1)).alias("n_rows"),
+            (F.count(F.lit(1)) - F.count(F.col(c))).alias("n_null"),
+            F.count_distinct(F.col(c)).alias("n_distinct"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def group_stats(df: DataFrame, key: str, target: str = "rating") -> DataFrame:
