@@ -48,20 +48,15 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("split") == "train").alias("train"),
         F.count_if(F.col("split") == "holdout").alias("holdout"),
     )
-    train, holdout = study.train, study.holdout
-    keys = (
-        train.agg(
-            F.count_distinct("user_id").alias("train_users"),
-            F.count_distinct("item_id").alias("train_items"),
-        ),
-        holdout.agg(
-            F.count_distinct("user_id").alias("holdout_users"),
-            F.count_distinct("item_id").alias("holdout_items"),
-        ),
-    )
+    # One single-column distinct count per measure: each reads one column and
+    # runs as a plain two-phase aggregate, with no row replicated per measure.
     out = counts.unpivot([], counts.columns, "measure", "n")
-    for k in keys:
-        out = out.unionByName(k.unpivot([], k.columns, "measure", "n"))
+    for part, rows in (("train", study.train), ("holdout", study.holdout)):
+        for key, name in (("user_id", "users"), ("item_id", "items")):
+            distinct = rows.select(key).agg(
+                F.lit(f"{part}_{name}").alias("measure"), F.count_distinct(key).alias("n")
+            )
+            out = out.unionByName(distinct)
     return out.select("measure", F.col("n").cast("bigint"))
 
 
