@@ -89,10 +89,10 @@ def _scattered(ids: np.ndarray) -> np.ndarray:
 
 
 def blocks_for(documents: DataFrame, text: str, block_bytes: int = 16_000_000) -> tuple[int, int]:
-    """How many blocks hold the corpus at ``block_bytes`` each (several per shuffle partition), and its bytes."""
+    """How many blocks hold the corpus at ``block_bytes`` each (two per shuffle partition at least), and its bytes."""
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(4 * partitions, total // block_bytes + 1), total
+    return max(2 * partitions, total // block_bytes + 1), total
 
 
 PLACE = np.dtype([("doc", "<i8"), ("mark", "<u8")])  # mark: start << 32 | check
