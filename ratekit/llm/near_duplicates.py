@@ -33,6 +33,7 @@ from ratekit.llm.texts import FOLD, as_bytes, saved
 U64 = np.uint64
 SHINGLE = 5
 SIMILARITY = 0.8
+BROADCAST_PAIRS = 200_000  # of some 60 bytes each
 BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 times
 
 
@@ -145,7 +146,7 @@ def similarity(a: str, b: str):
     return F.arrow_udf(udf, "double")(a, b)
 
 
-def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame | None:
+def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     """Components of the different texts: (node, component)."""
     bands = sketches.select("node", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -154,31 +155,38 @@ def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame |
     texts = documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).join(wanted.select("doc_id").distinct(), "doc_id")
     bags = saved(texts.select("text").mapInArrow(_bags, "node binary, bag binary").dropDuplicates(["node"]))
 
-    links, groups, turn = None, None, 0
+    labels = saved(members.select("node", F.col("node").alias("component")).distinct())
+    turn = 0
     while True:
-        if groups is None:
-            known = members.withColumn("component", F.col("node"))
-        else:
-            known = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # hubs: first the smallest member of each bucket, then the smallest outside that one's component, then others
-        if turn == 1:
-            first = known.groupBy("band").agg(F.min_by("component", "node").alias("first"))
-            order = F.struct(F.col("component") == F.col("first"), "node")
-            hubs = known.join(first, "band").groupBy("band").agg(F.min_by(F.struct("node", "component"), order).alias("hub"))
-        else:
-            order = F.struct(F.xxhash64("node", F.lit(turn)) if turn else F.lit(0), "node")
-            hubs = known.groupBy("band").agg(F.min_by(F.struct("node", "component"), order).alias("hub"))
-        pairs = known.join(hubs, "band").where("component <> hub.component")
-        pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-        both = pairs.join(bags.toDF("a", "bag_a"), "a").join(bags.toDF("b", "bag_b"), "b")
-        found = saved(both.withColumn("similarity", similarity("bag_a", "bag_b")).where(F.col("similarity") >= SIMILARITY).select("a", "b"))
-        if found.isEmpty() and turn:
-            return groups
-        links = found if links is None else links.union(found)
-        groups = components(links)
+        known = members.join(labels, "node")
+        # hubs: first the smallest member of each bucket, then one of its last component, then others
+        order = F.struct("component", "node") if turn < 2 else F.struct(F.xxhash64("component", F.lit(turn)), "node")
+        hub = F.max_by if turn == 1 else F.min_by
+        hubs = known.groupBy("band").agg(hub(F.struct("node", "component"), order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
+        members = saved(known.join(hubs.where("low <> high"), "band").select("band", "node", "component", "hub"))
+        pairs = members.where("component <> hub.component")
+        ends = F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
+        pairs = saved(pairs.select(*ends, F.col("component").alias("from"), F.col("hub.component").alias("to")).dropDuplicates(["a", "b"]))
+        links = _similar(pairs, bags)
+        if turn and links.isEmpty():
+            return labels
+        joined = components(links.select(F.col("from").alias("a"), F.col("to").alias("b"))).toDF("component", "new")
+        labels = saved(labels.join(joined, "component", "left").select("node", F.coalesce("new", "component").alias("component")))
+        members = members.select("band", "node")
         turn += 1
 
 
+def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs (a, b, ...) whose bags reach the similarity."""
+    first, second = bags.toDF("a", "bag_a"), bags.toDF("b", "bag_b")
+    if pairs.count() <= BROADCAST_PAIRS:  # the bags stay where they are, but for those compared
+        sides = F.broadcast(pairs).join(first, "a"), F.broadcast(pairs.select("a", "b")).join(second, "b")
+        both = sides[0].join(sides[1], ["a", "b"])
+    else:
+        both = pairs.join(first, "a").join(second, "b")
+    return saved(both.where(similarity("bag_a", "bag_b") >= SIMILARITY).drop("bag_a", "bag_b"))
+
+
 def group_near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
     """Rows (doc_id, class_id, kept), one per input row.
 

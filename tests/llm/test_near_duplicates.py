@@ -81,5 +81,6 @@ def test_repeated_rows_and_no_rows(spark):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}}
+    for small in (0, 1000):  # by star contractions, and in one task
+        got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), small).collect()}
+        assert got == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}}
