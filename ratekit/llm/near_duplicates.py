@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratekit.llm.components import components
@@ -33,6 +33,7 @@ from ratekit.llm.texts import FOLD, as_bytes, saved
 U64 = np.uint64
 SHINGLE = 5
 SIMILARITY = 0.8
+HUBS = 2  # comparisons of a text in each turn
 BROADCAST_PAIRS = 200_000  # of some 60 bytes each
 BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 times
 
@@ -156,7 +157,7 @@ def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     bags = saved(texts.select("text").mapInArrow(_bags, "node binary, bag binary").dropDuplicates(["node"]))
 
     labels = saved(members.select("node", F.col("node").alias("component")).distinct())
-    turn = 0
+    tested, turn = None, 0
     while True:
         known = members.join(labels, "node")
         # hubs: first the smallest member of each bucket, then one of its last component, then others
@@ -164,12 +165,20 @@ def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
         hub = F.max_by if turn == 1 else F.min_by
         hubs = known.groupBy("band").agg(hub(F.struct("node", "component"), order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
         members = saved(known.join(hubs.where("low <> high"), "band").select("band", "node", "component", "hub"))
-        pairs = members.where("component <> hub.component")
+        asked = members.where("component <> hub.component").groupBy("node", "hub").agg(F.first("component").alias("from"), F.count("*").alias("shared"))
         ends = F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-        pairs = saved(pairs.select(*ends, F.col("component").alias("from"), F.col("hub.component").alias("to")).dropDuplicates(["a", "b"]))
+        asked = asked.select("node", "shared", "from", F.col("hub.component").alias("to"), *ends)
+        if tested is not None:
+            asked = asked.join(tested, ["a", "b"], "left_anti")
+        # the hubs that share most bands with a text come first, others in a later turn
+        likely = Window.partitionBy("node").orderBy(F.desc("shared"), "a", "b")
+        asked = asked.withColumn("nth", F.row_number().over(likely)).where(F.col("nth") <= HUBS + 1)
+        asked = saved(asked.groupBy("a", "b").agg(F.first("from").alias("from"), F.first("to").alias("to"), F.min("nth").alias("nth")))
+        pairs = asked.where(F.col("nth") <= HUBS).drop("nth")
         links = _similar(pairs, bags)
-        if turn and links.isEmpty():
+        if turn and links.isEmpty() and asked.where(F.col("nth") > HUBS).isEmpty():
             return labels
+        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
         joined = components(links.select(F.col("from").alias("a"), F.col("to").alias("b"))).toDF("component", "new")
         labels = saved(labels.join(joined, "component", "left").select("node", F.coalesce("new", "component").alias("component")))
         members = members.select("band", "node")

@@ -7,6 +7,7 @@ stream is cut every ``SEQUENCE`` tokens.  Only the very last sequence can be sho
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -22,6 +23,9 @@ SEQUENCE = 1024
 END = 0  # the id behind each document
 DIMENSIONS, BITS = 3, 12
 
+#: How byte-level tokenizers split a text before they merge.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_ODD = re.compile(r"\s|^$")
 _UNSAFE = re.compile(r"\s ")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -33,7 +37,7 @@ class WordTokenizer:
     non-space, so a text's ids are those of its pieces between these places.
     """
 
-    HELD = 800_000
+    HELD = 1_500_000
     _open: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str):
@@ -42,6 +46,10 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        plan = json.loads(self.tokenizer.to_str())
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in plan["added_tokens"]) or "(?!)").search
+        self.quick = _quick_encoding(plan)
+        self.line_break = self.quick("\n")[0] if self.quick else None
 
     @classmethod
     def at(cls, path: str) -> WordTokenizer:
@@ -57,18 +65,51 @@ class WordTokenizer:
         first, *rest = text.split(" ")
         ids = list(map(self.known.get, rest))
         if None in ids:
-            new = list({w for w, found in zip(rest, ids, strict=True) if found is None})
             if len(self.known) > self.HELD:
                 self.known.clear()
-            encoded = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(new, encoded, strict=True))
-            ids = [self.known[w] if i is None else i for w, i in zip(rest, ids, strict=True)]
+            self._learn({w for w, i in zip(rest, ids, strict=True) if i is None})
+            ids = list(map(self.known.__getitem__, rest))
         return self._ids(first) + b"".join(ids)
 
+    def _learn(self, words: set[str]) -> None:
+        """Encodes new words, each behind a space, in one go: a line break between them is always a token of its own."""
+        plain = [w for w in words if w.isalnum() or not (_ODD.search(w) or self.added(w))] if self.quick else []
+        ids = np.array(self.quick(" " + "\n ".join(plain) + "\n"), self.kind) if plain else np.empty(0, self.kind)
+        ends = np.flatnonzero(ids == self.line_break) * self.kind.itemsize if plain else ids
+        if len(ends) != len(plain):
+            plain, ends = [], ids[:0]
+        data, start = ids.tobytes(), 0
+        for word, end in zip(plain, ends.tolist(), strict=True):
+            self.known[word] = data[start:end]
+            start = end + self.kind.itemsize
+        for word in words.difference(plain):
+            self.known[word] = self._ids(" " + word)
+
     def _ids(self, piece: str) -> bytes:
+        if self.quick and not self.added(piece):
+            return np.array(self.quick(piece), self.kind).tobytes()
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes() if piece else b""
 
 
+def _quick_encoding(plan: dict):
+    """A faster encoder of the same ids for plain byte-level tokenizers whose ids follow their merges, else None."""
+    model, split = plan["model"], plan["pre_tokenizer"] or {}
+    plain = model["type"] == "BPE" and split.get("type") == "ByteLevel" and split.get("use_regex") and not split.get("add_prefix_space") and not plan["normalizer"]
+    if not plain or model.get("ignore_merges") or model.get("dropout"):
+        return None
+    import tiktoken
+
+    shown = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace() and b != 0xAD]
+    letters = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    vocabulary = {t: i for t, i in model["vocab"].items() if t not in {a["content"] for a in plan["added_tokens"]}}
+    merged = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in model["merges"]]
+    order = [vocabulary.get(m, -1) for m in merged]
+    if order != sorted(set(order)) or len(order) + 256 != len(vocabulary):
+        return None
+    ranks = {bytes(letters[c] for c in t): i for t, i in vocabulary.items()}
+    return tiktoken.Encoding("words", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def hilbert_key(places: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Position along the Hilbert curve of points with coordinates below ``2**bits``."""
     x = places.astype(np.int64).T.copy()

@@ -10,7 +10,7 @@ import pytest
 from ratekit.llm.packing import SEQUENCE, WordTokenizer, hilbert_key, pack_documents, packing_report
 
 SCHEMA = "doc_id long, text string"
-ODD = ["", " ", "a  b", "a \n b", "x  y", "it's  <|endoftext|> we'll\tgo ", " lead", "\n\n  \nend  ", "naïve — “quote” 12345 ½", "a<|endoftext|>b"]
+ODD = ["", " ", "a  b", "a \n b", "x  y", "it's  <|endoftext|> we'll\tgo ", " lead", "\n\n  \nend  ", "naïve — “quote” 12345 ½", "a<|endoftext|>b", "so, end. end.. a's, ʼn! ª: 你好， 你好, \u00ad \u00a0x"]
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +24,7 @@ def tokenizer():
 def test_ids_are_the_tokenizers_own(tokenizer):
     rng = random.Random(1)
     encode = WordTokenizer(tokenizer)
+    assert encode.quick
     texts = ODD + ["".join(rng.choice("ab'sé \n\t1.") for _ in range(80)) for _ in range(300)]
     for t in texts:
         want = encode.tokenizer.encode(t, add_special_tokens=False).ids
