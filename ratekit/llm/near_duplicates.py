@@ -12,8 +12,8 @@ documents agree in a slot with a probability of exactly their similarity.  Point
 of time, and a shingle stops once its next one is too late for every slot.
 
 Candidates share a band of slots.  They are compared by their full bags: in each band's
-bucket the members meet one hub at a time, never all pairs, and only while they are not
-connected yet.
+bucket the members meet one hub, never all pairs.  Members that are not connected yet
+meet others in later turns, in finer buckets of two bands.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratekit.llm.components import components
@@ -33,7 +33,7 @@ from ratekit.llm.texts import FOLD, as_bytes, saved
 U64 = np.uint64
 SHINGLE = 5
 SIMILARITY = 0.8
-HUBS = 2  # comparisons of a text in each turn
+TURNS = 5  # of comparing the members of a bucket with one of them
 BROADCAST_PAIRS = 200_000  # of some 60 bytes each
 BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 times
 
@@ -149,40 +149,31 @@ def similarity(a: str, b: str):
 
 def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     """Components of the different texts: (node, component)."""
-    bands = sketches.select("node", F.explode("bands").alias("band")).distinct()
+    following = ", ".join(f"bands[(i + {t}) % {BANDS}] AS next{t}" for t in range(1, TURNS))
+    bands = sketches.select("node", F.expr(f"inline(transform(sequence(0, {BANDS - 1}), i -> struct(bands[i] AS band, {following})))")).where("band is not null")
+    bands = bands.dropDuplicates(["node", "band"])
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(bands.join(shared, "band").select("band", "node"))
+    members = saved(bands.join(shared, "band").drop("n"))
     wanted = members.select("node").distinct().join(sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
     texts = documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).join(wanted.select("doc_id").distinct(), "doc_id")
     bags = saved(texts.select("text").mapInArrow(_bags, "node binary, bag binary").dropDuplicates(["node"]))
 
     labels = saved(members.select("node", F.col("node").alias("component")).distinct())
-    tested, turn = None, 0
-    while True:
-        known = members.join(labels, "node")
-        # hubs: first the smallest member of each bucket, then one of its last component, then others
-        order = F.struct("component", "node") if turn < 2 else F.struct(F.xxhash64("component", F.lit(turn)), "node")
-        hub = F.max_by if turn == 1 else F.min_by
-        hubs = known.groupBy("band").agg(hub(F.struct("node", "component"), order).alias("hub"), F.min("component").alias("low"), F.max("component").alias("high"))
-        members = saved(known.join(hubs.where("low <> high"), "band").select("band", "node", "component", "hub"))
-        asked = members.where("component <> hub.component").groupBy("node", "hub").agg(F.first("component").alias("from"), F.count("*").alias("shared"))
+    for turn in range(TURNS):
+        # first whole buckets, then those of two bands each, whose members are more alike
+        bucket = F.xxhash64("band", f"next{turn}") if turn else F.col("band")
+        known = members.join(labels, "node").withColumn("bucket", bucket)
+        hub = F.min_by(F.struct("node", "component"), F.struct("component", "node")).alias("hub")
+        hubs = known.groupBy("bucket").agg(hub, F.max("component").alias("last")).where("hub.component <> last")
+        asked = known.join(hubs, "bucket").where("component <> hub.component")
         ends = F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-        asked = asked.select("node", "shared", "from", F.col("hub.component").alias("to"), *ends)
-        if tested is not None:
-            asked = asked.join(tested, ["a", "b"], "left_anti")
-        # the hubs that share most bands with a text come first, others in a later turn
-        likely = Window.partitionBy("node").orderBy(F.desc("shared"), "a", "b")
-        asked = asked.withColumn("nth", F.row_number().over(likely)).where(F.col("nth") <= HUBS + 1)
-        asked = saved(asked.groupBy("a", "b").agg(F.first("from").alias("from"), F.first("to").alias("to"), F.min("nth").alias("nth")))
-        pairs = asked.where(F.col("nth") <= HUBS).drop("nth")
+        pairs = saved(asked.select(*ends, F.col("component").alias("from"), F.col("hub.component").alias("to")).dropDuplicates(["a", "b"]))
         links = _similar(pairs, bags)
-        if turn and links.isEmpty() and asked.where(F.col("nth") > HUBS).isEmpty():
-            return labels
-        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
+        if turn and links.isEmpty():
+            break
         joined = components(links.select(F.col("from").alias("a"), F.col("to").alias("b"))).toDF("component", "new")
         labels = saved(labels.join(joined, "component", "left").select("node", F.coalesce("new", "component").alias("component")))
-        members = members.select("band", "node")
-        turn += 1
+    return labels
 
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:
