@@ -33,7 +33,6 @@ from ratekit.llm.texts import FOLD, as_bytes, saved
 U64 = np.uint64
 SHINGLE = 5
 SIMILARITY = 0.8
-TURNS = 5  # of comparing the members of a bucket with one of them
 BROADCAST_PAIRS = 200_000  # of some 60 bytes each
 BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 times
 
@@ -149,9 +148,10 @@ def similarity(a: str, b: str):
 
 def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     """Components of the different texts: (node, component)."""
-    following = ", ".join(f"bands[(i + {t}) % {BANDS}] AS next{t}" for t in range(1, TURNS))
-    bands = sketches.select("node", F.expr(f"inline(transform(sequence(0, {BANDS - 1}), i -> struct(bands[i] AS band, {following})))")).where("band is not null")
-    bands = bands.dropDuplicates(["node", "band"])
+    # with each band, 16 bits of each of the next three
+    following = " | ".join(f"shiftleft(bands[(i + {t}) % {BANDS}] & 65535, {16 * t - 16})" for t in (1, 2, 3))
+    texts = sketches.where("bands is not null").select("node", "bands").dropDuplicates(["node"])
+    bands = texts.select("node", F.expr(f"inline(transform(sequence(0, {BANDS - 1}), i -> struct(bands[i] AS band, {following} AS following)))"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(bands.join(shared, "band").drop("n"))
     wanted = members.select("node").distinct().join(sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
@@ -159,18 +159,16 @@ def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     bags = saved(texts.select("text").mapInArrow(_bags, "node binary, bag binary").dropDuplicates(["node"]))
 
     labels = saved(members.select("node", F.col("node").alias("component")).distinct())
-    for turn in range(TURNS):
-        # first whole buckets, then those of two bands each, whose members are more alike
-        bucket = F.xxhash64("band", f"next{turn}") if turn else F.col("band")
+    for turn in range(5):
+        # whole buckets first and last; between, buckets of two bands each, whose members are more alike
+        bucket = F.xxhash64("band", F.shiftright("following", 16 * turn - 16).bitwiseAND(65535)) if turn in (1, 2, 3) else F.col("band")
         known = members.join(labels, "node").withColumn("bucket", bucket)
-        hub = F.min_by(F.struct("node", "component"), F.struct("component", "node")).alias("hub")
-        hubs = known.groupBy("bucket").agg(hub, F.max("component").alias("last")).where("hub.component <> last")
+        hub = (F.max_by if turn % 2 else F.min_by)(F.struct("node", "component"), F.struct("component", "node")).alias("hub")
+        hubs = known.groupBy("bucket").agg(hub, F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         asked = known.join(hubs, "bucket").where("component <> hub.component")
         ends = F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
         pairs = saved(asked.select(*ends, F.col("component").alias("from"), F.col("hub.component").alias("to")).dropDuplicates(["a", "b"]))
         links = _similar(pairs, bags)
-        if turn and links.isEmpty():
-            break
         joined = components(links.select(F.col("from").alias("a"), F.col("to").alias("b"))).toDF("component", "new")
         labels = saved(labels.join(joined, "component", "left").select("node", F.coalesce("new", "component").alias("component")))
     return labels
