@@ -180,7 +180,7 @@ class EffectsModel:
         out, per_factor, helpers = self.lookup(df)
         width = len(self.lams)
         missing = (
-            _sum_columns([F.when(t[0].isNull(), 1).otherwise(0) for t in per_factor])
+            _sum_columns([F.when(F.coalesce(*t).isNull(), 1).otherwise(0) for t in per_factor])
             if per_factor
             else F.lit(0)
         )
@@ -250,8 +250,8 @@ class EffectsModel:
         """``(lam, rmse)`` for every penalty: on ``df`` when given, otherwise the
         training error, read from the sums kept by the fit (no pass over rows).
 
-        On ``df`` a row lacks a prediction at every penalty or at none (a
-        penalty whose effects can be undefined is reported NULL as a whole), so
+        On ``df`` a row lacks a prediction where a value has no effect at any penalty
+        (a penalty whose effects can be undefined is reported NULL as a whole), so
         one count of unscorable rows and one sum of squares per penalty decide
         every strict RMSE.
         """
@@ -264,7 +264,7 @@ class EffectsModel:
         else:
             out, per_factor, _ = self.lookup(df)
             missing = F.count_if(F.lit(False) if not per_factor else
-                                 _any([t[0].isNull() for t in per_factor])).alias("m")
+                                 _any([F.coalesce(*t).isNull() for t in per_factor])).alias("m")
             sq = []
             for i in range(width):
                 pred = F.lit(self.mu) + (_sum_columns([t[i] for t in per_factor]) if per_factor else F.lit(0.0))

@@ -25,7 +25,7 @@ from ratekit.sources import catalog as catalog_src
 from ratekit.sources import feed as feed_src
 from ratekit.sources import ratings as ratings_src
 from ratekit.sources.ratings import ENRICHED_COLUMNS
-from ratekit.sources.tables import read_catalog_lines, read_feed, read_ratings
+from ratekit.sources.tables import read_catalog_lines, read_feed, read_ratings, table_state
 
 COARSE_GRID = tuple(float(x) for x in range(0, 11))
 FINE_STEPS = 40
@@ -68,14 +68,17 @@ class RatingStudy:
         self.share = share
         self._work_dir = work_dir
         self._memo: dict = {}
+        self.state: tuple | None = None  # of the stored tables when the study began
 
     # ------------------------------------------------------------ plumbing
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "RatingStudy":
         key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
         study = _STUDIES.get(key)
-        if study is None or study.spark is not spark:
+        state = table_state(spark, data_dir)
+        if study is None or study.spark is not spark or study.state != state:
             study = cls(spark, data_dir)
+            study.state = state
             _STUDIES[key] = study
         return study
 

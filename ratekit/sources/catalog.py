@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ratekit.functions.columns import strip_edges
 
-#: A whole number, optionally written with a zero fraction (``12``, ``12.0``).
-WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0+)?$"
+#: A number as text; ids are those without a fraction (``12``, ``12.0``, ``12.``, ``1e3``).
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def catalog_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -24,10 +24,10 @@ def catalog_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     stripped = lines.select(strip_edges(line_col).alias("line")).where(F.col("line") != "")
     parts = F.split(F.col("line"), "::", 3)
     id_text = F.coalesce(F.get(parts, 0), F.lit(""))
-    whole = F.regexp_extract(id_text, r"^([+-]?[0-9]+)", 1)
+    number = F.when(id_text.rlike(NUMBER), id_text.try_cast("decimal(38,15)"))
     return stripped.select(
         "line",
-        F.when(id_text.rlike(WHOLE_NUMBER), whole.try_cast("bigint")).alias("item_id"),
+        F.when(number % 1 == 0, number.cast("string").try_cast("decimal(38,0)").try_cast("bigint")).alias("item_id"),
         F.coalesce(F.get(parts, 1), F.lit("")).alias("title"),
         F.coalesce(F.get(parts, 2), F.lit("")).alias("genres"),
     )

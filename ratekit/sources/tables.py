@@ -33,6 +33,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_state(spark: SparkSession, data_dir: str, names: tuple[str, ...] = tuple(_SCHEMAS)) -> tuple:
+    """File names, sizes and times of stored tables: differs once any of them is replaced or appended to."""
+    jvm, found = spark._jvm, []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(path):
+            found += [(str(f.getPath()), f.getLen(), f.getModificationTime()) for f in files.listStatus(path)]
+    return tuple(sorted(found))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder of part files rather than a single file."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one stored table (``<data_dir>/<name>.parquet``) with its declared schema."""
     reader = spark.read
