@@ -350,7 +350,7 @@ def fit_effects(
                 aggs.append(F.sum(F.col("_target") * F.col("_target")).alias("t2"))
             raw = _materialize(rows.groupBy(f).agg(*aggs))
             totals = [F.sum("n").alias("_rows"), F.sum("t").alias("_total")]
-            model.small[f], hits, facts = _table_facts(raw, f, width + 1, lams, zero_at, totals)
+            model.small[f], hits, facts = _table_facts(raw, f, 2, lams, zero_at, totals)
             model.n_rows = int(facts["_rows"] or 0)
             if model.mu is None and model.n_rows:
                 model.mu = facts["_total"] / model.n_rows

@@ -63,13 +63,8 @@ def quality_report(ratings: DataFrame, items: DataFrame) -> DataFrame:
         .join(items.select("item_id"), "item_id", "left_anti")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("uncatalogued"))
     )
-    # Hashed once on the pair: the distinct-row aggregate and the re-rated
-    # pair count below both run in that layout without another exchange.
-    distinct_rows = (
-        ratings.repartition("user_id", "item_id")
-        .groupBy(*RATING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    # Copies collapse before the shuffle, so a much repeated pair fills no task.
+    distinct_rows = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     repeats = distinct_rows.agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("exact_repeats")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ratekit.functions.columns import nearest_week
 from ratekit.operators.effects import fit_effects
+from ratekit.operators.explore import group_intervals
 from ratekit.operators.history import current_ratings, merge_events
 from ratekit.operators.sampling import presence_matrix, presence_sample, sample_keys
 from ratekit.operators.split import draw_split
@@ -308,3 +309,28 @@ def test_effects_without_broadcast_match_brute_force(spark, fit_rows):
         assert orphans == {99: (2, 2)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_group_intervals_keep_groups_above_the_threshold(spark):
+    groups = {"at": [1.0, 2.0, 3.0], "above": [1.0, 2.0, 4.0, 5.0], None: [3.0, 3.0, 3.0, 4.0, 2.0], "one": [5.0]}
+    rows = spark.createDataFrame([(g, r) for g, rs in groups.items() for r in rs], "genres string, rating double")
+    got = {r["genres"]: r for r in group_intervals(rows, "genres", min_count=3).collect()}
+    assert set(got) == {"above", None}
+    for g, row in got.items():
+        x = pd.Series(groups[g])
+        se = x.std() / math.sqrt(len(x))
+        want = [len(x), x.mean(), x.std(), se, x.mean() - 2 * se, x.mean() + 2 * se]
+        assert list(row)[1:] == pytest.approx(want)
+
+
+def test_many_penalties_do_not_stop_the_item_table_from_being_broadcast(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("item_id"), (F.col("id") % 5 + 1.0).alias("rating"))
+    model = fit_effects(rows, ["item_id"], [i / 4 for i in range(41)])
+    assert model.small["item_id"]
+
+
+def test_repeated_ratings_collapse_before_the_shuffle(spark):
+    rows = spark.createDataFrame([(1, 2, 3.0, 4)] * 5, RATINGS_SCHEMA)
+    plan = current_ratings(rows)._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION" not in plan and "Repartition" not in plan
+    assert [tuple(r) for r in current_ratings(rows).collect()] == [(1, 2, 3.0, 4, 1)]
