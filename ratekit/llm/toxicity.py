@@ -137,7 +137,7 @@ def train_machine(toxic: dict[bytes, int], clean: list[bytes], cost: float = 10.
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return WordMachine((landmarks @ (project @ w[:-1])).astype(np.float32), float(w[-1]))
+    return WordMachine(landmarks @ (project @ w[:-1]).astype(np.float32), float(w[-1]))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
