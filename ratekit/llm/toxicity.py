@@ -185,6 +185,16 @@ def _toxic_words(first: DataFrame) -> tuple[dict[bytes, int], DataFrame]:
     return {bytes(r.term): r.n for r in found.orderBy(F.desc("ratio"), "term").limit(WORDS).collect()}, clean
 
 
+def _term_scores(machine: WordMachine):
+    """The machine's score of each word in a column of words, a whole batch at a time."""
+
+    def udf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for terms in batches:
+            yield pa.array(machine.scores(b" ".join(terms.to_pylist())), pa.float64())
+
+    return F.arrow_udf(udf, "double").asNondeterministic()
+
+
 @dataclass
 class ToxicityModel:
     """Scores texts from 0 to 1."""
@@ -211,11 +221,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, text: str = "text") ->
     other = sorted(set(other) - set(toxic)) or [b"the"]
     for _ in range(2):
         machine = train_machine(toxic, other)
-
-        def highest(machine: WordMachine = machine):
-            return lambda term: float(machine.scores(term).max(initial=-1.0))
-
-        mistaken = clean.withColumn("score", per_text(highest, pa.float64())(F.col("term").cast("string"))).where("score > -0.5")
+        mistaken = clean.withColumn("score", _term_scores(machine)("term")).where("score > -0.5")
         hard = [bytes(r.term) for r in mistaken.orderBy(F.desc("score"), "term").limit(WORDS).collect()]
         other = sorted({*other, *hard} - set(toxic))
     machine = train_machine(toxic, other)
