@@ -2,9 +2,9 @@
 
 The input is the weekly mean table, whose size is bounded by the number of
 weeks in the data's time span (about 52 per year), not by the number of
-ratings.  The smooth needs every pair of weeks in each window (the span covers
-75% of the points), so it runs as one small grouped pandas task over that
-bounded table after Spark has aggregated the ratings to weeks.
+ratings.  Each point of the smooth is a row of its own with the series packed
+beside it, so points are fitted in parallel and no task holds the whole
+weeks-by-weeks smoother matrix.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The grouped pandas task runs this module's functions on the executors; ship
+# Pandas tasks run this module's functions on the executors; ship
 # them with the task so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SMOOTH_SCHEMA = "point int, x0 double, fit double, se double, lower double, upper double"
 Z_95 = 1.96
 
 
@@ -55,41 +54,45 @@ def _operator_rows(x: np.ndarray, at: np.ndarray, span: float) -> np.ndarray:
     return out
 
 
-def loess_band(points: pd.DataFrame, n_grid: int = 80, span: float = 0.75) -> pd.DataFrame:
-    """Fit, standard error and 95% band at ``n_grid`` evenly spaced x values."""
-    pts = points.dropna().sort_values("x")
-    x = pts["x"].to_numpy(dtype=float)
-    y = pts["y"].to_numpy(dtype=float)
-    if len(x) == 0:
-        return pd.DataFrame(columns=["point", "x0", "fit", "se", "lower", "upper"])
-    grid = np.linspace(x[0], x[-1], n_grid)
-    at_grid = _operator_rows(x, grid, span)
-    at_obs = _operator_rows(x, x, span)
-    resid = y - at_obs @ y
-    dof = len(x) - 2 * np.trace(at_obs) + np.sum(at_obs**2)
-    s = np.sqrt(np.sum(resid**2) / dof) if dof > 0 else np.nan
-    fit = at_grid @ y
-    se = s * np.sqrt(np.sum(at_grid**2, axis=1))
-    return pd.DataFrame(
-        {
-            "point": np.arange(n_grid, dtype="int32"),
-            "x0": grid,
-            "fit": fit,
-            "se": se,
-            "lower": fit - Z_95 * se,
-            "upper": fit + Z_95 * se,
-        }
-    )
+def _evaluate(at: pd.Series, xs: pd.Series, ys: pd.Series, span: float) -> pd.DataFrame:
+    """Per point: the fitted value, the squared length of its smoother row and the
+    weight that row gives to the observations at the point itself."""
+    out = []
+    for x0, x, y in zip(at, xs, ys):
+        row = _operator_rows(np.asarray(x), np.array([x0]), span)[0]
+        out.append((row @ np.asarray(y), row @ row, row[np.asarray(x) == x0].sum()))
+    return pd.DataFrame(out, columns=["fit", "norm", "own"])
 
 
 def smoothed_series(series: DataFrame, x: str, y: str, n_grid: int = 80, span: float = 0.75) -> DataFrame:
-    """Smooth a small aggregated series ``(x, y)`` (e.g. weekly means)."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return loess_band(pdf.rename(columns={x: "x", y: "y"}), n_grid, span)
-
-    return (
-        series.select(F.lit(0).alias("_all"), F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y))
-        .groupBy("_all")
-        .applyInPandas(lambda pdf: run(pdf[[x, y]]), SMOOTH_SCHEMA)
+    """Fit, standard error and 95% band of an aggregated series ``(x, y)`` with one
+    row per ``x``, at ``n_grid`` evenly spaced values of x.
+
+    Rows with a NULL take no part; an empty series gives no rows.
+    """
+
+    @F.pandas_udf("fit double, norm double, own double")
+    def evaluate(at: pd.Series, xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+        return _evaluate(at, xs, ys, span)
+
+    points = series.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).dropna()
+    packed = points.agg(F.sort_array(F.collect_list(F.struct("x", "y"))).alias("p")).where(F.size("p") > 0)
+    packed = packed.select(F.col("p.x").alias("xs"), F.col("p.y").alias("ys"))
+    first, last = F.get("xs", F.lit(0)), F.element_at("xs", -1)
+    step = (last - first) / (n_grid - 1)
+    grid = F.transform(F.sequence(F.lit(0), F.lit(n_grid - 1)), lambda i: F.struct(
+        i.alias("point"), F.when(i == n_grid - 1, last).otherwise(first + i * step).alias("x0"), F.lit(None).cast("double").alias("y")))
+    observed = F.transform(F.arrays_zip("xs", "ys"), lambda p: F.struct(
+        F.lit(None).cast("int").alias("point"), p["xs"].alias("x0"), p["ys"].alias("y")))
+    wanted = packed.select("xs", "ys", F.inline(F.concat(grid, observed)))
+    spread = wanted.repartition(series.sparkSession.sparkContext.defaultParallelism, "x0")
+    fitted = spread.withColumn("f", evaluate("x0", "xs", "ys")).select("point", "x0", "y", "f.*")
+    seen = fitted.where(F.col("point").isNull())
+    freedom = F.count(F.lit(1)) - 2 * F.sum("own") + F.sum("norm")
+    residual = F.sum((F.col("y") - F.col("fit")) ** 2)
+    s = seen.agg(F.when(freedom > 0, F.sqrt(residual / freedom)).alias("s"))
+    banded = fitted.where(F.col("point").isNotNull()).join(F.broadcast(s)).withColumn("se", F.col("s") * F.sqrt("norm"))
+    return banded.select(
+        "point", "x0", "fit", "se",
+        (F.col("fit") - Z_95 * F.col("se")).alias("lower"), (F.col("fit") + Z_95 * F.col("se")).alias("upper"),
     )

@@ -6,15 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratekit.functions.columns import is_valid_rating, nearest_week
-from ratekit.operators.effects import FACTORS, fit_effects
+from ratekit.functions.columns import nearest_week
+from ratekit.operators.effects import EffectsModel
 from ratekit.operators.history import current_ratings as current_view
 from ratekit.operators.history import merge_events
 from ratekit.plans.model_sql import fine_curve_cte, refit_part, tuned_cte
 from ratekit.plans.sql_fragments import FEED_CLASSIFIED, SPLIT_FEATURES
 from ratekit.plans.study import RatingStudy
 from ratekit.sources import feed as feed_src
-from ratekit.sources.ratings import with_time_columns
+from ratekit.sources.ratings import enrich_ratings
 
 
 def _study(spark: SparkSession, data_dir: str) -> RatingStudy:
@@ -139,14 +139,14 @@ def refit_on_merged_history(spark: SparkSession, data_dir: str) -> DataFrame:
     feed ratings; the refreshed model table is written."""
     study = _study(spark, data_dir)
 
-    def build():
-        lam = study.best_lambda("train")["lam_fine"]
-        rows = merged_history(study).where(is_valid_rating())
-        enriched = rows.join(study.items.select("item_id", "title", "genres"), "item_id", "left")
-        model = fit_effects(with_time_columns(enriched), FACTORS, (lam,))
-        return study.write("refreshed_model", model.long_table())
+    return study._once(
+        "refreshed_model", lambda: study.write("refreshed_model", merged_model(study).long_table())
+    )
+
 
-    return study._once("refreshed_model", build)
+def merged_model(study: RatingStudy) -> EffectsModel:
+    """The tuned model refitted on all valid ratings of history and feed."""
+    return study.refit("merged", enrich_ratings(merged_history(study), study.items))
 
 
 PARSE_RATING_FEED_SQL = "WITH " + FEED_CLASSIFIED + "\nSELECT * FROM feed_parsed"

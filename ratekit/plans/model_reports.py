@@ -140,7 +140,7 @@ def _top_effects(study: RatingStudy, effects: DataFrame) -> DataFrame:
     )
     # At most ten ids, so broadcasting them is bounded; only their rows are read for titles.
     ids = F.broadcast(ranked.select("item_id"))
-    titles = study.train.join(ids, "item_id", "left_semi").select("item_id", "title").distinct()
+    titles = study.items.join(ids, "item_id", "left_semi").select("item_id", "title")
     return ranked.join(titles, "item_id", "left").select(
         "rank", "item_id", "title", "effect", "n"
     )

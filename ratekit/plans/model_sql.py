@@ -180,3 +180,8 @@ def tuned_rmse_select(prefix: str) -> str:
 def refit_part(fit: str, prefix: str) -> str:
     """A fit at the tuned penalty ``best(lam)`` on ``fit`` around its own mean."""
     return _second_fit(effects_cte("SELECT lam FROM best", fit=fit, mu_from=fit)[len(SPLIT_FEATURES):], prefix)
+
+
+def second_zero_fit(prefix: str = "z_") -> str:
+    """The unpenalized fit on train beside another one, scored on the holdout."""
+    return _fit_part(ZERO_GRID, "train_f", prefix)

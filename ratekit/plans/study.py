@@ -13,6 +13,8 @@ split and one set of fits.
 from __future__ import annotations
 
 import os
+import uuid
+from datetime import datetime, timezone
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,11 @@ FINE_DENOMINATOR = 20
 _STUDIES: dict[tuple[str, str], "RatingStudy"] = {}
 
 
+def run_name() -> str:
+    """A folder name for one run: its start in UTC and a random part."""
+    return f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def fine_grid(center: float) -> tuple[float, ...]:
     """The 41 penalties ``(20 * (center - 1) + i) / 20`` for ``i = 0..40``."""
     start = round(FINE_DENOMINATOR * (center - 1))
@@ -66,7 +73,9 @@ class RatingStudy:
         self.data_dir = data_dir
         self.seed = seed
         self.share = share
-        self._work_dir = work_dir
+        # Each study writes to a folder of its own, so runs into one place never collide;
+        # the names sort by time, the latest run last.
+        self._work_dir = work_dir and f"{work_dir.rstrip('/')}/{run_name()}"
         self._memo: dict = {}
         self.state: tuple | None = None  # of the stored tables when the study began
 
@@ -139,7 +148,7 @@ class RatingStudy:
         """
         def build():
             cuts = exact_quantiles(ratings_src.valid_ratings(self.ratings), "rating", QUARTILE_PROBS)
-            rows = spread(ratings_src.enrich_ratings(self.ratings, self.items), "user_id", "item_id", "ts")
+            rows = ratings_src.enrich_ratings(spread(self.ratings, "user_id", "item_id", "ts"), self.items)
             staged = stage_for_split(rows, "rating", cuts, self.seed, ("user_id", "item_id", "ts"))
             return self.write("enriched", staged), cuts
 
@@ -217,6 +226,8 @@ class RatingStudy:
     def fine_curve(self, on: str = "train") -> DataFrame:
         def build():
             center = self.coarse_choice(on)[0]
+            if center is None:
+                return self.spark.createDataFrame([], "lam double, rmse double")
             model = self.model(fine_grid(center))
             df = model.rmse_grid(None if on == "train" else self.holdout_features)
             return self.write(f"fine_curve_{on}", df)
@@ -250,6 +261,11 @@ class RatingStudy:
             return self.model(grid).at(grid.index(lam))
         return self.model((lam,), fit_on="holdout", mu=self.mu)
 
+    def refit(self, name: str, rows: DataFrame) -> EffectsModel:
+        """The four effects at the tuned penalty, fitted on all of ``rows``."""
+        lam = self.best_lambda("train")["lam_fine"]
+        return self._once(("refit", name), lambda: fit_effects(ratings_src.with_time_columns(rows), FACTORS, (lam,)))
+
     # ----------------------------------------------------------------- feed
     @property
     def feed_events(self) -> DataFrame:

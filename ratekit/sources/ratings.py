@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import is_valid_rating, nearest_week
 from ratekit.session import broadcast_limit, checkpoint_root
+from ratekit.sources.catalog import parse_catalog
+from ratekit.sources.tables import read_lines, read_ratings_text
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 ENRICHED_COLUMNS = RATING_COLUMNS + ["title", "genres"]
@@ -31,6 +33,16 @@ def enrich_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     ).select(*ENRICHED_COLUMNS)
 
 
+def import_ratings(spark: SparkSession, ratings_path: str, catalog_path: str) -> DataFrame:
+    """Raw rating and catalogue text files as one typed table.
+
+    Every rating line gives a row, with NULL for an empty field, and the title
+    and genres of its item, NULL for uncatalogued ones; nothing is filtered.
+    """
+    items = parse_catalog(read_lines(spark, catalog_path))
+    return read_ratings_text(spark, ratings_path).join(items, "item_id", "left").select(*ENRICHED_COLUMNS)
+
+
 def with_time_columns(df: DataFrame, ts: str = "ts") -> DataFrame:
     """Add ``date`` (UTC timestamp of ``ts``) and ``week`` (nearest Sunday, epoch s)."""
     return df.withColumns(
@@ -106,7 +118,7 @@ def orphan_item_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
         .select("item_id")
         .checkpoint(eager=True)
     )
-    if _fits_broadcast(orphans, 8):
+    if fits_broadcast(orphans, 8):
         orphans = F.broadcast(orphans)
     return (
         valid.join(orphans, "item_id", "left_semi")
@@ -120,7 +132,7 @@ def orphan_item_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _fits_broadcast(df: DataFrame, row_bytes: int) -> bool:
+def fits_broadcast(df: DataFrame, row_bytes: int) -> bool:
     """Whether ``df`` (rows of about ``row_bytes``) fits the session's
     broadcast threshold, counted rather than estimated."""
     limit = broadcast_limit(df.sparkSession)

@@ -82,6 +82,8 @@ def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:
         .option("sep", "::")
         .option("header", "false")
         .option("mode", "PERMISSIVE")
+        .option("positiveInf", "Infinity")
+        .option("negativeInf", "-Infinity")
         .csv(path)
     )
 

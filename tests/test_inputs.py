@@ -2,7 +2,9 @@
 
 from ratekit.operators.effects import fit_effects
 from ratekit.plans import history_reports, stream_reports
+from ratekit.plans.study import RatingStudy
 from ratekit.sources.catalog import catalog_fields
+from ratekit.sources.ratings import import_ratings
 
 
 def copy_tables(spark, small_dir, target, parts=1):
@@ -35,3 +37,19 @@ def test_penalty_without_effects_is_null_alone(spark):
     model = fit_effects(rows, ["item_id"], [-1.0, 0.0, 0.5])
     got = {r.lam: r.rmse for r in model.rmse_grid(rows).collect()}
     assert got[-1.0] is None and got[0.0] is not None and got[0.5] is not None
+
+
+def test_raw_text_files_give_back_their_rows(spark, tmp_path):
+    rows = [(1, 10, 3.5, 7), (1, 10, 3.5, 7), (2, 11, None, None), (2**40, 12, 99.0, -5), (None, None, 1e-7, 0)]  # made up
+    fields = [["" if v is None else str(v) for v in row] for row in rows]
+    (tmp_path / "ratings.dat").write_text("".join("::".join(f) + "\n" for f in fields))
+    (tmp_path / "movies.dat").write_text("10::Ten, \"quoted\"::Drama\r11::Eleven::\r\nnoise\n")
+    got = import_ratings(spark, f"{tmp_path}/ratings.dat", f"{tmp_path}/movies.dat").collect()
+    names = {10: ('Ten, "quoted"', "Drama"), 11: ("Eleven", "")}
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr((*r, *names.get(r[1], (None, None)))) for r in rows)
+
+
+def test_runs_into_one_folder_keep_their_results(spark, small_dir, tmp_path):
+    runs = [RatingStudy(spark, small_dir, work_dir=str(tmp_path)) for _ in range(2)]
+    first, second = (run.items.orderBy("item_id").collect() for run in runs)
+    assert first == second and len(list(tmp_path.iterdir())) == 2
