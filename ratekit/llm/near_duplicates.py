@@ -11,9 +11,10 @@ one of the signature's slots.  Each slot keeps its earliest point, so two
 documents agree in a slot with a probability of exactly their similarity.  Points come in order
 of time, and a shingle stops once its next one is too late for every slot.
 
-Candidates share a band of slots.  They are compared by their full bags: in each band's
-bucket the members meet one hub, never all pairs.  Members that are not connected yet
-meet others in later turns, in finer buckets of two bands.
+Candidates share a band of slots.  They are compared by their full bags.  First come a few
+turns in which the members of each band's bucket meet one hub, or one in finer buckets of two
+bands; that joins up most copies.  Then, in every bucket whose members are not all connected,
+each pair from different components is compared, so no link between candidates is missed.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ U64 = np.uint64
 SHINGLE = 5
 SIMILARITY = 0.8
 BROADCAST_PAIRS = 200_000  # of some 60 bytes each
+CELL = 400  # texts of a large bucket that are compared with as many others in one go
+HELD_CELLS = 4_000_000  # of four bytes
 BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 times
 
 
@@ -171,7 +174,52 @@ def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
         links = _similar(pairs, bags)
         joined = components(links.select(F.col("from").alias("a"), F.col("to").alias("b"))).toDF("component", "new")
         labels = saved(labels.join(joined, "component", "left").select("node", F.coalesce("new", "component").alias("component")))
-    return labels
+    return _settled(members, bags, labels)
+
+
+def _settled(members: DataFrame, bags: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` after comparing all members of a bucket that are in different components.
+
+    One of any such two is outside the bucket's most common component.  Chunks of those outsiders
+    meet chunks of all members, so a large bucket is spread over many groups.
+    """
+    known = members.select("node", "band").join(labels, "node")
+    sizes = known.groupBy("band", "component").agg(F.count("*").alias("n"))
+    buckets = sizes.groupBy("band").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.max_by("component", F.struct("n", "component")).alias("main")).where("n > most")
+    chunks = buckets.selectExpr("band", "main", f"ceil((n - most) / {CELL}) AS outer_chunks", f"ceil(n / {CELL}) AS all_chunks")
+    placed = known.join(chunks, "band").selectExpr("*", "pmod(xxhash64(node), outer_chunks) AS x", "pmod(xxhash64(node, 1), all_chunks) AS y")
+    as_member = "transform(sequence(0L, outer_chunks - 1), i -> i * all_chunks + y)"
+    as_outsider = "transform(sequence(0L, all_chunks - 1), i -> x * all_chunks + i)"
+    cells = F.expr(f"explode(if(component = main, {as_member}, array_union({as_member}, {as_outsider})))")
+    compared = placed.join(bags, "node").select("band", cells.alias("cell"), "component", "bag")
+    links = compared.groupBy("band", "cell").applyInArrow(_cell_links, "a binary, b binary")
+    joined = components(links).toDF("component", "new")
+    return labels.join(joined, "component", "left").select("node", F.coalesce("new", "component").alias("component"))
+
+
+def _cell_links(cell: pa.Table) -> pa.Table:
+    """Pairs of components (a, b) with texts that reach the similarity."""
+    names = cell.column("component").combine_chunks().dictionary_encode()
+    group = names.indices.to_numpy()
+    bags = [np.frombuffer(b, "<u4") for b in cell.column("bag").to_pylist()]
+    size = np.array([len(b) for b in bags])
+    outside = np.flatnonzero(group != np.bincount(group).argmax())
+    _, value, count = np.unique(np.concatenate(bags), return_inverse=True, return_counts=True)
+    text = np.repeat(np.arange(len(bags)), size)[count[value] > 1]
+    value = (np.cumsum(count > 1) - 1)[value[count[value] > 1]]  # only values that several texts may share
+    order = np.argsort(value, kind="stable")
+    text, value = text[order], value[order]
+    shared = np.zeros((len(outside), len(bags)), np.float32)
+    step = HELD_CELLS // len(bags) + 1
+    for low in range(0, int((count > 1).sum()), step):
+        a, b = np.searchsorted(value, (low, low + step))
+        holds = np.zeros((len(bags), value[b - 1] - low + 1), np.float32)
+        holds[text[a:b], value[a:b] - low] = 1
+        shared += holds[outside] @ holds.T
+    alike = shared / (size[outside, None] + size - shared) >= SIMILARITY
+    x, y = np.nonzero(alike & (group[outside, None] != group))
+    pairs = np.unique(np.stack((group[outside[x]], group[y])), axis=1)
+    return pa.table([names.dictionary.take(pa.array(p)) for p in pairs], ["a", "b"])
 
 
 def _similar(pairs: DataFrame, bags: DataFrame) -> DataFrame:

@@ -60,6 +60,20 @@ def test_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_forms_around_the_threshold_match_brute_force(spark):
+    rng = random.Random(5)
+    form = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(400):
+        filled = list(form)
+        for at in rng.sample(range(0, 150, 5), rng.choice((3, 4, 5))):
+            filled[at] = f"x{rng.randrange(4)}"
+        rows.append((i, " ".join(filled)))
+    want = classes(rows)
+    got = {r.doc_id: r.class_id for r in group_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == want and 10 < len(set(want.values())) < 390
+
+
 def test_agreement_of_signatures_is_the_weighted_similarity():
     rng = random.Random(3)
     a = [f"w{rng.randrange(12)}" for _ in range(3000)]
