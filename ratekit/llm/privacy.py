@@ -3,13 +3,13 @@
 Direct identifiers (mail and IP addresses, payment cards, phone numbers) are found by
 their form.  A text can still disclose a masked identifier through words that keep its
 company, such as a nickname that only ever stands beside one mail address.  Those words
-are found by information theory over the whole corpus: with p(x) the share of documents
+are found by information theory over the whole corpus: with p(x) the share of different texts
 that hold x, a term t reveals the fraction
 
     PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
-of what entity e tells.  Terms that reveal at least ``disclosure`` of it, in at
-least ``support`` different surroundings, are spans of kind ``term``.
+of what entity e tells.  Terms that reveal at least ``disclosure`` of it, and stand with
+it in at least ``support`` texts, are spans of kind ``term``.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from ratekit.llm.texts import as_bytes, bounded_blocks, count_terms, per_text, s
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.9
 SUPPORT = 3
-NEAR = 8
+BROADCAST_TEXTS = 1_000_000  # of eight bytes each
 
 _LOCAL = "A-Za-z0-9._%+-"
 _DOMAIN = r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -74,39 +74,56 @@ def _terms(text: str) -> set[bytes]:
     return {w.encode() for w in _WORD.findall(text.lower()) if len(w) > 2 and not w.isdigit()}
 
 
-def _company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(entity, term, surroundings) for the ``NEAR`` words on either side of each identifier."""
-    for batch in batches:
-        rows = []
-        for content in as_bytes(batch.column(0)):
-            text = content.decode()
-            for start, end, kind in identifiers(text):
-                before = text[max(0, start - 40 * NEAR) : start].split()[-NEAR:]
-                after = text[end : end + 40 * NEAR].split()[:NEAR]
-                near = " ".join((*before, "", *after))
-                entity = hashlib.sha256(f"{kind}:{text[start:end]}".encode()).digest()[:16]
-                place = int.from_bytes(hashlib.sha256(near.encode()).digest()[:8], "little", signed=True)
-                rows += [(entity, term, place) for term in _terms(near)]
-        columns = list(zip(*rows, strict=True)) or [(), (), ()]
-        kinds = (pa.binary(), pa.binary(), pa.int64())
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["entity", "term", "place"])
-
-
-def revealing_terms(documents: DataFrame, text: str = "text", disclosure: float = DISCLOSURE, support: int = SUPPORT) -> DataFrame:
+def _entities(text: str) -> set[bytes]:
+    """A digest of 16 bytes for each different identifier."""
+    return {hashlib.sha256(f"{kind}:{text[start:end]}".encode()).digest()[:16] for start, end, kind in identifiers(text)}
+
+
+def _entities_and_terms(content: bytes) -> set[bytes]:
+    text = content.decode()
+    return {b"e" + e for e in _entities(text)} | {b"t" + t for t in _terms(text)}
+
+
+def _different(documents: DataFrame, text: str) -> DataFrame:
+    """Each different text once; only texts that occur again are shuffled, if they are few."""
+    keyed = documents.select(F.col(text).alias("text"), F.xxhash64(text).alias("key"))
+    again = saved(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
+    if again.count() <= BROADCAST_TEXTS:
+        again = F.broadcast(again)
+    once = keyed.join(again, "key", "left_anti").select("text")
+    return once.union(saved(keyed.join(again, "key", "left_semi").select("text").distinct()))
+
+
+def revealing_terms(
+    documents: DataFrame, text: str = "text", disclosure: float = DISCLOSURE, support: int = SUPPORT, block_bytes: int = 16_000_000
+) -> DataFrame:
     """Terms that disclose an identifier: (term, disclosed), over all documents.
 
-    Surroundings that are copies of each other count once.  A term's own frequency
-    counts documents, so a word used widely reveals nothing.
+    Identifiers, terms and both together are counted alike, by the different texts that hold them
+    anywhere, so copies of a document prove nothing more.  Identifiers in at least ``support``
+    texts are broadcast in blocks of ``block_bytes``.
     """
-    company = documents.select(text).mapInArrow(_company, "entity binary, term binary, place long")
-    pairs = company.distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    places = company.select("entity", "place").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    pairs = pairs.where(F.col("together") >= support).join(places, "entity")
-    terms = count_terms(documents, text, lambda t: _terms(t.decode()))
-    size = documents.count()
+    context = documents.sparkSession.sparkContext
+    texts = _different(documents, text)
+    counts = saved(count_terms(texts, "text", _entities_and_terms).where(F.col("n") >= support))
+    name = F.expr("substring(term, 2)")
+    entities = counts.where("substring(term, 1, 1) = X'65'").select(name.alias("entity"), F.col("n").alias("n_entity"))
+    terms = counts.where("substring(term, 1, 1) = X'74'").select(name.alias("term"), "n")
+    pairs = None
+    for rows in bounded_blocks(entities.select("entity"), block_bytes):
+        known = context.broadcast(frozenset(bytes(r.entity) for r in rows))
+
+        def company(content: bytes, known=known) -> set[bytes]:
+            body = content.decode()
+            found = _entities(body) & known.value
+            return {e + t for t in _terms(body) for e in found} if found else set()
+
+        block = saved(count_terms(texts, "text", company).where(F.col("n") >= support))
+        pairs = block if pairs is None else pairs.union(block)
+    pairs = pairs.selectExpr("substring(term, 1, 16) AS entity", "substring(term, 17) AS term", "n AS together").join(entities, "entity")
+    size = texts.count()
     of_entity = F.log(F.lit(float(max(size, 2))) / F.col("n_entity"))
-    shared = F.log(F.least(F.col("together") / F.col("n"), F.lit(1.0)))
-    told = F.when(of_entity > 0, 1 + shared / of_entity).otherwise(0.0)
+    told = F.when(of_entity > 0, 1 + F.log(F.col("together") / F.col("n")) / of_entity).otherwise(0.0)
     scored = pairs.join(terms, "term").select("term", told.alias("disclosed"))
     return scored.where(F.col("disclosed") >= disclosure).groupBy("term").agg(F.max("disclosed").alias("disclosed"))
 

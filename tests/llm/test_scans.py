@@ -98,6 +98,16 @@ def test_companions_of_an_identifier_are_found_and_masked(spark):
     assert all(clean[i] == t for i, t in rows if i >= 100)
 
 
+def test_companions_are_found_in_copies_and_far_from_the_identifier(spark):
+    # names and addresses are made up for the test
+    texts = [f"note {i} from quibbix at amy@mail.example.com" for i in range(5)] + ["note 0 from quibbix at amy@mail.example.com"] * 60
+    texts += [f"report {i * 13}\nyours vextorio, bob@mail.example.com" for i in range(4)]
+    texts += [f"dramblet {'said note from yours report ' * 5} {i} eve@mail.example.com" for i in range(4)]
+    texts += [f"note from yours report said {i}" for i in range(3000)]
+    terms = {bytes(r.term).decode() for r in revealing_terms(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()}
+    assert {"quibbix", "vextorio", "dramblet"} <= terms and not terms & {"note", "from", "yours", "report", "said"}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
