@@ -1,10 +1,11 @@
 """The main text of web pages, by line-block distribution.
 
 Markup is stripped so that every block element becomes one line of text, and everything
-that is no article text (menus, notices, adverts, forms, comments) leaves a gap of empty lines.  The
+that is no article text (menus, notices, adverts, forms, comments) is left out.  What frames a page, such
+as its menu or footer, leaves a gap of empty lines; an advert or share bar amid the text does not.  The
 lengths of the lines are summed over a sliding window.  The text surges where the
 sum leaves zero and dives where it falls back to zero.  The passage that holds most
-text is the article, along with others of at least a ``SHARE`` of it.
+text is the article, along with others of at least a ``SHARE`` of it and all that stands between them.
 A page that marks its article has gaps all around it.
 """
 
@@ -37,6 +38,8 @@ APART_WORDS = frozenset(
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended related replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements, and words in class, id or role, that frame the page's text and so end a passage.
+FRAME = frozenset("banner breadcrumb breadcrumbs contentinfo footer header masthead menu nav navbar navigation sidebar toolbar".split())
 #: Read only outside an article, where they belong to the page.
 PAGE_WORDS = frozenset(["header"])
 
@@ -47,12 +50,16 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)""", re.I)
 _LETTERS = re.compile(r"[A-Za-z]+")
 
 
+def _names(attributes: str) -> set[str]:
+    return {w.lower() for m in _NAMED.finditer(attributes) for w in _LETTERS.findall(m[1] or m[2] or m[3] or "")}
+
+
 def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
     if name in APART or (name == "header" and not in_article):
         return True
     if not attributes or name in ("html", "body", "main"):
         return False
-    words = {w.lower() for m in _NAMED.finditer(attributes) for w in _LETTERS.findall(m[1] or m[2] or m[3] or "")}
+    words = _names(attributes)
     return bool(words & APART_WORDS) or (not in_article and bool(words & PAGE_WORDS)) or bool(_HIDDEN.search(re.sub(r"""=\s*("[^"]*"|'[^']*')""", " ", attributes)))
 
 
@@ -107,7 +114,8 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             continue
         if not closing and name not in VOID and _is_apart(name, attributes, articles > 0):
             end_line()
-            lines += [("", articles > 0)] * WINDOW
+            if name in FRAME or _names(attributes) & FRAME:
+                lines += [("", articles > 0)] * WINDOW
             apart, depth = name, 1
         elif name in BLOCKS:
             end_line()
@@ -144,7 +152,8 @@ def main_text(html: str) -> str:
     sizes = [len(text) for text, _ in lines]
     spans = [(sum(sizes[a:b]), a, b) for a, b in passages(sizes)]
     least = share * max(spans, default=(0,))[0]
-    return "\n".join(text for size, a, b in spans if size >= least for text, _ in lines[a:b] if text)
+    large = [(a, b) for size, a, b in spans if size >= least]
+    return "\n".join(text for text, _ in lines[large[0][0] : large[-1][1]] if text) if large else ""
 
 
 def extract_text(pages: DataFrame, html: str = "html", result: str = "text") -> DataFrame:

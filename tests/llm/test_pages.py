@@ -23,6 +23,14 @@ def test_text_between_surge_and_dive_of_an_unmarked_page():
     assert passages([0, 5, 0, 0, 7, 0, 0, 0, 0, 1]) == [(1, 5), (9, 10)]
 
 
+def test_short_parts_of_an_unmarked_page_stay():
+    long = f"<p>{'word ' * 200}</p>"
+    share, advert, menu = "<div class='share'>Tweet</div>", "<div class='ad'>Buy</div>", "<nav>Menu</nav>"
+    page = f"<body><div>Home</div>{menu}<div><h1>Headline</h1>{share}{long}{menu}<p>Amid</p>{menu}{long}{advert}<p>Closing words.</p></div><footer>f</footer><div>Imprint</div></body>"
+    lines = main_text(page).split("\n")
+    assert [t for t in lines if not t.startswith("word")] == ["Headline", "Amid", "Closing words."] and len(lines) == 5
+
+
 def test_broken_pages():
     assert main_text("<article><p>cut of") == "cut of"
     assert main_text("<article><p>text <a href='x") == "text"
