@@ -4,16 +4,16 @@ Two looks at each text.  Short phrases ("mit license") are found where their wor
 consecutively.  Longer notices are found by an exact set-similarity join between the
 notice templates and blocks of the text: a block matches when it holds at least
 ``threshold`` of a template's different words.  Template words are ordered by their
-frequency in the whole corpus, rarest first, so only blocks holding one of a template's
-few rarest words are looked at (prefix filter), blocks with too few words are passed over
-(length filter), and a comparison ends as soon as the words left cannot reach the
-threshold (positional filter).  None of the filters loses a match.
+frequency in the whole corpus, rarest first, so only texts holding one of a template's
+few rarest words are looked at (prefix filter), and texts with too few of its words are passed
+over.  In the others a block slides over the template's words one by one, with running
+counts.  None of this loses a match.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict, deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -82,31 +82,37 @@ class TemplateIndex:
                 self.rare[word].append(k)
 
     def matches(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
-        """Every block that reaches the threshold: (label, start, end, containment).
+        """Blocks that reach the threshold: (label, start, end, containment).
 
-        A block is twice as long as its template's notice, and a new one begins every half
-        block, so a notice of usual length lies whole in one of them.
+        A block is up to twice as long as its template's notice, and begins and ends with a word of it.
+        Of blocks that overlap, the first with most of the words is given.
         """
-        blocks = set()
-        present = self.rare.keys() & set(words)
-        for at, word in enumerate(words) if present else ():
-            if word in present:
-                for k in self.rare[word]:
-                    half = self.templates[k][3] // 2
-                    blocks.update((k, b * half) for b in (at // half - 1, at // half) if b >= 0)
+        present = set(words)
         found = []
-        for k, start in sorted(blocks):
+        for k in sorted({k for word in self.rare.keys() & present for k in self.rare[word]}):
             label, ordered, need, length = self.templates[k]
-            block = set(words[start : start + length])
-            if len(block) < need:
+            wanted = present.intersection(ordered)
+            if len(wanted) < need:
                 continue
-            overlap = 0
-            for i, word in enumerate(ordered):
-                if overlap + len(ordered) - i < need:
-                    break
-                overlap += word in block
-            if overlap >= need:
-                found.append((label, start, min(start + length, len(words)), overlap / len(ordered)))
+            best: list[tuple[int, int, int]] = []
+            inside: deque[int] = deque()
+            count: Counter = Counter()
+            for at, word in enumerate(words):
+                if word not in wanted:
+                    continue
+                inside.append(at)
+                count[word] += 1
+                while inside[0] <= at - length or count[words[inside[0]]] > 1:
+                    first = words[inside.popleft()]
+                    count[first] -= 1
+                    if not count[first]:
+                        del count[first]
+                if len(count) >= need:
+                    if not best or inside[0] >= best[-1][1]:
+                        best.append((inside[0], at + 1, len(count)))
+                    elif len(count) > best[-1][2]:
+                        best[-1] = (inside[0], at + 1, len(count))
+            found += [(label, start, end, n / len(ordered)) for start, end, n in best]
         return found
 
 

@@ -5,8 +5,9 @@ import random
 from brute import contamination, digest, identifiers, words
 
 from ratekit.llm.decontamination import contamination_report, find_test_passages
-from ratekit.llm.licenses import license_report
+from ratekit.llm.licenses import TEMPLATES, TemplateIndex, license_report
 from ratekit.llm.privacy import find_personal_data, personal_data_report, revealing_terms, sanitise
+from ratekit.llm.texts import folded_words
 
 SCHEMA = "doc_id long, text string"
 
@@ -61,6 +62,14 @@ def test_license_phrases_and_notices(spark):
     assert got[5].base_labels == "apache,gpl"
 
 
+def test_notices_with_inserted_words_are_found_at_every_offset():
+    index = TemplateIndex(TEMPLATES, {}, 0.9)
+    notice = folded_words(b"Licensed under the Creative Commons CC BY-NC 4.0")
+    for offset in range(30):
+        text = [b"x"] * offset + notice + [b"x"] * 40 + notice
+        assert index.matches(text) == [("cc-by-nc", at, at + 10, 1.0) for at in (offset, offset + 50)]
+
+
 # Addresses and numbers below are made up for the test.
 ODD = [
     "a@b.c%d@e.f x@y @z.q a@b@c.de",
