@@ -158,8 +158,10 @@ def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(bands.join(shared, "band").drop("n"))
     wanted = members.select("node").distinct().join(sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    texts = documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text")).join(wanted.select("doc_id").distinct(), "doc_id")
-    bags = saved(texts.select("text").mapInArrow(_bags, "node binary, bag binary").dropDuplicates(["node"]))
+    texts = documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
+    unnamed = texts.where("doc_id is null").select("text")  # a join on doc_id doesn't find these
+    texts = texts.join(wanted.select("doc_id").distinct(), "doc_id").select("text").union(unnamed)
+    bags = saved(texts.mapInArrow(_bags, "node binary, bag binary").dropDuplicates(["node"]))
 
     labels = saved(members.select("node", F.col("node").alias("component")).distinct())
     for turn in range(5):

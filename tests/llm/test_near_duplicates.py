@@ -93,6 +93,12 @@ def test_repeated_rows_and_no_rows(spark):
     assert group_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_without_ids_are_found(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text), (None, f"{text} more"), (None, f"{text} other"), (None, "something else"), (None, None)]
+    assert drop_near_duplicates(spark.createDataFrame(rows, SCHEMA)).count() == 3
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2)]
     for small in (0, 1000):  # by star contractions, and in one task
