@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratekit.llm import decontamination, extraction, licenses, packing, privacy, search, substrings, suffixes, toxicity
+from ratekit.llm import decontamination, extraction, licenses, mixing, packing, privacy, search, substrings, suffixes, toxicity
 from ratekit.llm.near_duplicates import group_near_duplicates
 
 
@@ -68,3 +68,8 @@ def tokenizer_file() -> str:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for each document."""
     return toxicity.toxicity_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the training mix takes each document."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"))
