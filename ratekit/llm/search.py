@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratekit.llm.selection import CELLS, NONE, Best
 from ratekit.llm.texts import saved
 
 SCALE = 1024
@@ -38,30 +39,12 @@ def scaled(vectors: list[np.ndarray]) -> np.ndarray:
     return np.floor(SCALE * np.asarray(vectors, np.float64))
 
 
-class Best:
-    """The best ``k`` products of each query so far."""
-
-    def __init__(self, n: int, k: int):
-        self.k, self.least = k, np.full(n, -np.inf)
-        self.query, self.score, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-
-    def add(self, query: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
-        query, score, ids = (np.concatenate(x) for x in ((self.query, query), (self.score, score), (self.ids, ids)))
-        order = np.lexsort((ids, -score, query))
-        query, score, ids = query[order], score[order], ids[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        keep = rank < self.k
-        self.query, self.score, self.ids = query[keep], score[keep], ids[keep]
-        last = rank == self.k - 1
-        self.least[query[last]] = score[last]
-
-
 def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer products of the given pairs of rows."""
+    """Exact inner products of all rows of two matrices of whole numbers."""
     bound = queries.shape[1] * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0)
     if bound < 2**53:
-        return np.einsum("ij,ij->i", queries, vectors).astype(np.int64)
-    return np.einsum("ij,ij->i", queries.astype(np.int64), vectors.astype(np.int64))
+        return (queries @ vectors.T).astype(np.int64)
+    return queries.astype(np.int64) @ vectors.astype(np.int64).T
 
 
 def search_bucket(best: Best, queries: np.ndarray, lengths: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, ids: np.ndarray) -> None:
@@ -70,30 +53,27 @@ def search_bucket(best: Best, queries: np.ndarray, lengths: np.ndarray, query_id
     need = best.least / np.maximum(lengths, 1e-300) / slack
     local = need / max(norms[0], 1e-300)
     active = np.flatnonzero(local <= 1)
-    steep = active[local[active] >= STEEP]
-    found_q, found_v = [], []
-    for q in steep:
+
+    def multiply(asked: np.ndarray, near: np.ndarray) -> None:
+        near = near[np.argsort(ids[near])]
+        scores = products(queries[asked], vectors[near])
+        scores[query_ids[asked, None] == ids[near]] = NONE
+        best.offer(asked, scores, ids[near])
+
+    for q in active[local[active] >= STEEP]:
         axis = np.argmax(np.abs(queries[q]))
         along, threshold = queries[q, axis] / lengths[q], min(local[q], 1.0)
         share = vectors[:, axis] / np.maximum(norms, 1e-300)
         reach = np.sqrt(max(0.0, 1 - threshold**2)) * np.sqrt(max(0.0, 1 - along**2)) + 1e-9
         near = np.flatnonzero(np.where(along > 0, share >= along * threshold - reach, share <= along * threshold + reach) & (norms >= need[q]))
-        found_q.append(np.full(len(near), q))
-        found_v.append(near)
+        if len(near):
+            multiply(np.array([q]), near)
     flat = active[local[active] < STEEP]
-    bound = queries.shape[1] * np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0)
-    if len(flat) and bound < 2**53:
-        # the products are exact in floating point, so one multiplication checks the bucket
-        reached = queries[flat] @ vectors.T >= best.least[flat, None]
-        a, b = np.nonzero(reached & (norms >= need[flat, None]))
-    else:
-        a, b = np.nonzero(norms >= need[flat, None])
-    query, at = np.concatenate([*found_q, flat[a]]).astype(np.int64), np.concatenate([*found_v, b]).astype(np.int64)
-    other = query_ids[query] != ids[at]
-    query, at = query[other], at[other]
-    score = products(queries[query], vectors[at]) if len(query) else np.empty(0, np.int64)
-    enough = score >= best.least[query]
-    best.add(query[enough], score[enough], ids[at][enough])
+    flat = flat[np.argsort(-need[flat])]  # queries of one slice need vectors of about the same length
+    step = CELLS // len(ids) + 1
+    for at in range(0, len(flat), step):
+        part = flat[at : at + step]
+        multiply(part, np.flatnonzero(norms >= need[part].min()))
 
 
 def search_vectors(query_ids: list[int], query_vectors: list[np.ndarray], k: int):

@@ -1,6 +1,7 @@
 """Vector search against brute force on small rows made up for the tests."""
 
 import math
+import tracemalloc
 
 import numpy as np
 
@@ -50,6 +51,22 @@ def test_small_buckets_prune_without_loss():
     assert (best.score.reshape(-1, 5) == want).all()
 
 
+def test_many_queries_stay_within_memory():
+    rng = np.random.default_rng(5)
+    vectors = search.scaled(rng.normal(size=(2048, 64)))
+    vectors[:700] = vectors[0]  # ties
+    norms = np.linalg.norm(vectors, axis=1)
+    order = np.argsort(-norms, kind="stable")
+    queries, best = search.scaled(rng.normal(size=(4096, 64))), search.Best(4096, 10)
+    tracemalloc.start()
+    search.search_bucket(best, queries, np.linalg.norm(queries, axis=1), np.full(4096, -1), vectors[order], norms[order], np.arange(2048)[order])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000_000
+    ranked = np.lexsort((np.broadcast_to(np.arange(2048), (4096, 2048)), -(queries @ vectors.T)))[:, :10]
+    assert (best.ids.reshape(-1, 10) == ranked).all()
+
+
 def test_no_rows(spark):
     table = spark.createDataFrame([], SCHEMA)
     assert top_products(table, table).count() == 0
