@@ -3,10 +3,11 @@
 Markup is stripped so that every block element becomes one line of text, and everything
 that is no article text (menus, notices, adverts, forms, comments) is left out.  What frames a page, such
 as its menu or footer, leaves a gap of empty lines; an advert or share bar amid the text does not.  The
-lengths of the lines are summed over a sliding window.  The text surges where the
+lengths of the lines are summed over a sliding window, without the text of links, so a menu counts as a gap even
+if nothing marks it as one.  The text surges where the
 sum leaves zero and dives where it falls back to zero.  The passage that holds most
 text is the article, along with others of at least a ``SHARE`` of it and all that stands between them.
-A page that marks its article has gaps all around it.
+A page that marks its article has gaps all around it, and links in it count.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ BLOCKS = frozenset(
 #: Elements whose text the browser doesn't show as text, read up to their end tag.
 RAW = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 #: Elements that never belong to an article's text.
-APART = frozenset("aside audio button canvas datalist dialog footer form math menu nav object search select svg template video".split())
+APART = frozenset("annotation annotation-xml aside audio button canvas datalist dialog footer form menu nav object search select svg template video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that say the same of any element.
 APART_WORDS = frozenset(
@@ -38,6 +39,17 @@ APART_WORDS = frozenset(
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion recommended related replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside them in one name, as in ``share-bar``; with any other word, as in ``related-work``, a name means the text's subject.
+PLAIN_WORDS = frozenset(
+    "area bar block body bottom box btn button buttons container content div footer form global has holder icons inner item items left link links list main message middle module outer "
+    "page panel post posts primary reader right row secondary section site slot small sticky text title top unit user wrap wrapper".split()
+)
+#: Elements whose ids are made from headings; only these words in them tell of something else.
+HEADED = frozenset("a h1 h2 h3 h4 h5 h6 p section span".split())
+HEADED_WORDS = frozenset("comment comments disqus".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Start tags that end an element whose end tag is missing.
+NEXT = {"li": frozenset(["li"]), "dt": frozenset("dt dd".split()), "dd": frozenset("dt dd".split()), "tr": frozenset("tr tbody tfoot".split()), "td": frozenset("td th tr tbody tfoot".split()), "th": frozenset("td th tr tbody tfoot".split()), "p": BLOCKS}
 #: Elements, and words in class, id or role, that frame the page's text and so end a passage.
 FRAME = frozenset("banner breadcrumb breadcrumbs contentinfo footer header masthead menu nav navbar navigation sidebar toolbar".split())
 #: Read only outside an article, where they belong to the page.
@@ -45,35 +57,48 @@ PAGE_WORDS = frozenset(["header"])
 
 _TAG = re.compile(r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|(!--)|[!?/][^>]*+>)""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)""", re.I)
 _LETTERS = re.compile(r"[A-Za-z]+")
 
 
-def _names(attributes: str) -> set[str]:
-    return {w.lower() for m in _NAMED.finditer(attributes) for w in _LETTERS.findall(m[1] or m[2] or m[3] or "")}
+def _names(name: str, attributes: str) -> set[str]:
+    """Words in the class, id and role of an element that say what it is for."""
+    found: set[str] = set()
+    for m in _NAMED.finditer(attributes):
+        for value in (m[2] or m[3] or m[4] or "").split():
+            words = {w.lower() for w in _LETTERS.findall(value)}
+            if m[1].lower() == "id" and name in HEADED:
+                found |= words & HEADED_WORDS
+            elif words <= APART_WORDS | PAGE_WORDS | PLAIN_WORDS:
+                found |= words
+    return found
 
 
 def _is_apart(name: str, attributes: str, in_article: bool) -> bool:
     if name in APART or (name == "header" and not in_article):
         return True
-    if not attributes or name in ("html", "body", "main"):
+    if not attributes or name in ("html", "body", "main", "article"):
         return False
-    words = _names(attributes)
-    return bool(words & APART_WORDS) or (not in_article and bool(words & PAGE_WORDS)) or bool(_HIDDEN.search(re.sub(r"""=\s*("[^"]*"|'[^']*')""", " ", attributes)))
+    words = _names(name, attributes)
+    named = name not in HEADINGS and (words & APART_WORDS or (not in_article and words & PAGE_WORDS))
+    return bool(named) or bool(_HIDDEN.search(re.sub(r"""=\s*("[^"]*"|'[^']*')""", " ", attributes)))
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
-    """(text, inside an article) of each block of a page; gaps as ``WINDOW`` empty lines."""
-    lines: list[tuple[str, bool]] = []
+def page_lines(html: str) -> list[tuple[str, bool, int]]:
+    """(text, inside an article, characters outside links) of each block of a page; gaps as ``WINDOW`` empty lines."""
+    lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
-    articles, apart, depth, at = 0, "", 0, 0
+    articles, in_link, linked, at = 0, False, 0, 0
+    apart: list[str] = []  # the element that is left out, and those open in it
 
     def end_line() -> None:
+        nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            lines.append((text, articles > 0))
+            lines.append((text, articles > 0, max(0, len(text) - linked)))
+        linked = 0
 
     while at < len(html):
         start = html.find("<", at)
@@ -81,6 +106,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             start = len(html)
         if start > at and not apart:
             parts.append(html[at:start])
+            linked += in_link * (start - at)
         if start == len(html):
             break
         tag = _TAG.match(html, start) or _LOOSE_TAG.match(html, start)
@@ -105,25 +131,35 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
             at = end.end() if end else len(html)
             continue
         if apart:
-            if apart == "p" and name in BLOCKS and not (closing and name == "p"):  # a paragraph ends where the next block begins
-                depth, at = 0, start
-            elif name == apart:
-                depth += -1 if closing else 1
-            if depth == 0:
-                apart = ""
+            if closing:
+                if name in apart:
+                    while apart.pop() != name:
+                        pass
+                elif name in BLOCKS and name != "p":  # the end of what holds the element is its own end
+                    apart, at = [], start
+            else:
+                while apart and name in NEXT.get(apart[-1], ()):
+                    apart.pop()
+                if not apart:
+                    at = start
+                elif name in BLOCKS or name == apart[0]:
+                    apart.append(name)
             continue
         if not closing and name not in VOID and _is_apart(name, attributes, articles > 0):
-            end_line()
-            if name in FRAME or _names(attributes) & FRAME:
-                lines += [("", articles > 0)] * WINDOW
-            apart, depth = name, 1
+            if name in BLOCKS:
+                end_line()
+            if name in FRAME or _names(name, attributes) & FRAME:
+                lines += [("", articles > 0, 0)] * WINDOW
+            apart = [name]
         elif name in BLOCKS:
             end_line()
             if name in ("article", "main"):
-                lines += [("", articles > 0)] * WINDOW
+                lines += [("", articles > 0, 0)] * WINDOW
                 articles = max(0, articles + (-1 if closing else 1))
         elif name == "br":
             parts.append(" ")
+        elif name == "a":
+            in_link = not closing
     end_line()
     return lines
 
@@ -144,12 +180,14 @@ def passages(lengths: list[int]) -> list[tuple[int, int]]:
 def main_text(html: str) -> str:
     """The article's blocks in page order, one a line."""
     lines = page_lines(html)
-    if any(text and inside for text, inside in lines):
-        lines = [(text if inside else "", inside) for text, inside in lines]
+    if any(text and inside for text, inside, _ in lines):
+        lines = [(text if inside else "", len(text) if inside else 0) for text, inside, _ in lines]
         share = 0.0
     else:
+        plain = any(size for *_, size in lines)  # a page of nothing but links has a text, too
+        lines = [(text, size if plain else len(text)) for text, _, size in lines]
         share = SHARE
-    sizes = [len(text) for text, _ in lines]
+    sizes = [size for _, size in lines]
     spans = [(sum(sizes[a:b]), a, b) for a, b in passages(sizes)]
     least = share * max(spans, default=(0,))[0]
     large = [(a, b) for size, a, b in spans if size >= least]

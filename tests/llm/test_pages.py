@@ -2,6 +2,7 @@
 
 import time
 
+from ratekit.llm import extraction
 from ratekit.llm.extraction import main_text, page_report, passages
 
 ARTICLE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p><p>no";</script></head><body class="has-sidebar">
@@ -31,6 +32,27 @@ def test_short_parts_of_an_unmarked_page_stay():
     assert [t for t in lines if not t.startswith("word")] == ["Headline", "Amid", "Closing words."] and len(lines) == 5
 
 
+def test_headings_lists_and_formulas_stay():
+    page = """<article><h2 id="related-work">Related work</h2><h2 id=search>Search</h2><section id="social"><h3 class="share">Sharing</h3><p id="cookies">Dough</p></section>
+    <div class="related-work">Others</div><ul><li class=share>Tweet<ul><li>now</ul><li>one<li class="ad">Buy<li>two</ul><p>If <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> then</p>
+    <div><div class="ad">Buy<p>this</div>three</div><div><div class="share-bar">Tweet</div></div><dl><dt class=ad>Buy<dd>four</dl><table><tr class=promo><td>Buy<tr><td>five</table></article>"""
+    assert main_text(page).split("\n") == ["Related work", "Search", "Sharing", "Dough", "Others", "one", "two", "If x=2 then", "three", "four", "five"]
+
+
+def test_an_element_without_end_ends_with_its_parent():
+    assert main_text("<article><div><p>a</p><div class=ad>Buy <b>this</b></div></div><p>b</p></article>") == "a\nb"
+    assert main_text("<article><section><form>Name</section><p>b</p></article>") == "b"
+
+
+def test_menus_that_nothing_marks_are_gaps(monkeypatch):
+    links = "".join(f"<div><a href=/{i}>Topic {i}</a></div>" for i in range(5))
+    page = f"<body><div>Home</div>{links}<h1>Title</h1><p>{'word ' * 50}</p><p>See <a>this</a> end</p>{links}<div>Imprint</div></body>"
+    lines = main_text(page).split("\n")
+    assert lines[0] == "Title" and lines[-1] == "See this end" and len(lines) == 3
+    monkeypatch.setattr(extraction, "passages", lambda lengths: [(0, len(lengths))])  # the step switched off
+    assert len(main_text(page).split("\n")) == 15
+
+
 def test_broken_pages():
     assert main_text("<article><p>cut of") == "cut of"
     assert main_text("<article><p>text <a href='x") == "text"
