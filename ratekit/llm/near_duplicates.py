@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ratekit.llm.components import components
 from ratekit.llm.fingerprints import mix, rolling, word_values
-from ratekit.llm.texts import FOLD, as_bytes, saved
+from ratekit.llm.texts import FOLD, as_bytes, free_memory, free_name, saved
 
 U64 = np.uint64
 SHINGLE = 5
@@ -113,6 +113,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 chunk, size = [], 0
         flush(chunk)
         yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(nodes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "node", "bands"])
+    free_memory()
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,6 +127,7 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nodes.append(text_key(content))
             bags.append(np.sort(values.astype("<u4")).tobytes())
         yield pa.record_batch([pa.array(nodes, pa.binary()), pa.array(bags, pa.binary())], ["node", "bag"])
+    free_memory()
 
 
 def _similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -275,11 +277,11 @@ def drop_near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
     def udf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _text_keys(batches)
 
-    node, dropped = "_text_key", "_dropped"
+    node, gone_id, dropped = (free_name(documents, n) for n in ("text_key", "dropped_id", "dropped_key"))
     classes = _classes(documents, text)
-    gone = classes.where("not kept").select(F.col("doc_id").alias("_doc_id"), F.col("node").alias(dropped)).distinct()
+    gone = classes.where("not kept").select(F.col("doc_id").alias(gone_id), F.col("node").alias(dropped)).distinct()
     keyed = documents.withColumn(node, F.arrow_udf(udf, "binary")(text))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_doc_id")) & (F.col(node) == F.col(dropped))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(gone_id)) & (F.col(node) == F.col(dropped))
     left = keyed.join(gone, same, "left_anti")
     worded = left.where(F.col(node).isNotNull()).dropDuplicates(["doc_id", node])
     return worded.union(left.where(F.col(node).isNull())).select(*documents.columns)

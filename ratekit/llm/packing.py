@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratekit.llm.texts import as_bytes, saved
+from ratekit.llm.texts import as_bytes, free_memory, saved
 
 SEQUENCE = 1024
 END = 0  # the id behind each document
@@ -53,7 +53,7 @@ class WordTokenizer:
 
     @classmethod
     def at(cls, path: str) -> WordTokenizer:
-        """The tokenizer of this file, kept with its words while the Python worker lives."""
+        """The tokenizer of this file, kept while the Python worker lives."""
         if path not in cls._open:
             cls._open[path] = cls(path)
         return cls._open[path]
@@ -152,6 +152,8 @@ def _tokenized(path: str):
                 keys = keys << 26 | spread >> 6  # copies of one text stay neighbours, and can still be dealt out
                 sizes = [len(t) // encode.kind.itemsize for t in tokens]
                 yield pa.record_batch([batch.column(0), pa.array(keys), pa.array(sizes, pa.int64()), pa.array(tokens, pa.binary())], ["doc_id", "key", "doc_tokens", "ids"])
+        encode.known.clear()
+        free_memory()
 
     return run
 

@@ -16,13 +16,13 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratekit.llm.texts import as_bytes, bounded_blocks, count_terms, per_text, saved
+from ratekit.llm.texts import as_bytes, bounded_blocks, count_terms, free_name, per_text, saved
 
 KINDS = ("email", "ip", "card", "phone")
 DISCLOSURE = 0.9
@@ -113,10 +113,10 @@ def revealing_terms(
     for rows in bounded_blocks(entities.select("entity"), block_bytes):
         known = context.broadcast(frozenset(bytes(r.entity) for r in rows))
 
-        def company(content: bytes, known=known) -> set[bytes]:
+        def company(content: bytes, known=known) -> Iterable[bytes]:
             body = content.decode()
             found = _entities(body) & known.value
-            return {e + t for t in _terms(body) for e in found} if found else set()
+            return (e + t for t in _terms(body) for e in found) if found else ()
 
         block = saved(count_terms(texts, "text", company).where(F.col("n") >= support))
         pairs = block if pairs is None else pairs.union(block)
@@ -131,22 +131,17 @@ def revealing_terms(
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
 
-def find_personal_data(
-    documents: DataFrame, text: str = "text", result: str = "personal", block_bytes: int = 16_000_000, **limits: float
-) -> DataFrame:
-    """``documents`` with an array column ``result`` of (start, end, kind) spans in characters.
-
-    Kinds are email, ip, card, phone and term; terms never overlap another span.  Every row
-    is kept; NULL and empty texts have no spans.  A column already called ``result`` is replaced.
-    Revealing terms are broadcast in blocks of ``block_bytes``.
-    """
+def _searched(documents: DataFrame, text: str, result: str, block_bytes: int, masked: bool, limits: dict) -> DataFrame:
+    """``documents`` with their spans of personal data in ``result``, or with ``text`` already masked in it."""
     spark = documents.sparkSession
-    out = documents.withColumn(result, F.lit(None).cast("array<struct<start:bigint,end:bigint,kind:string>>"))
-    for rows in bounded_blocks(saved(revealing_terms(documents, text, **limits).select("term")), block_bytes):
-        terms = spark.sparkContext.broadcast(frozenset(bytes(r.term).decode() for r in rows))
-
-        def setup(terms=terms):
-            def find(content: bytes, before: list | None) -> list:
+    found = F.lit(None).cast("array<struct<start:bigint,end:bigint,kind:string>>")
+    blocks = bounded_blocks(saved(revealing_terms(documents, text, **limits).select("term")), block_bytes)
+    known = [spark.sparkContext.broadcast(frozenset(bytes(r.term).decode() for r in rows)) for rows in blocks]
+    for k, terms in enumerate(known):
+        mask = masked and k == len(known) - 1  # in the last search, so that texts travel to Python no more often
+
+        def setup(terms=terms, mask=mask):
+            def find(content: bytes, before: list | None) -> list | str:
                 body = content.decode()
                 spans = [(s["start"], s["end"], s["kind"]) for s in before] if before is not None else identifiers(body)
                 if terms.value and not terms.value.isdisjoint(_WORD.findall(body.lower())):
@@ -159,32 +154,43 @@ def find_personal_data(
                             spans.append((*m.span(), "term"))
                     order = {kind: k for k, kind in enumerate((*KINDS, "term"))}
                     spans.sort(key=lambda s: (s[0], order[s[2]]))
-                return [dict(zip(("start", "end", "kind"), s, strict=True)) for s in spans]
+                return _masked(body, spans) if mask else [dict(zip(("start", "end", "kind"), s, strict=True)) for s in spans]
 
             return find
 
-        out = out.withColumn(result, per_text(setup, SPANS)(F.col(text), F.col(result)))
-    return out
+        found = per_text(setup, pa.string() if mask else SPANS)(F.col(text), found)
+    return documents.withColumn(result, found)
+
+
+def find_personal_data(
+    documents: DataFrame, text: str = "text", result: str = "personal", block_bytes: int = 16_000_000, **limits: float
+) -> DataFrame:
+    """``documents`` with an array column ``result`` of (start, end, kind) spans in characters.
+
+    Kinds are email, ip, card, phone and term; terms never overlap another span.  Every row
+    is kept; NULL and empty texts have no spans.  A column already called ``result`` is replaced.
+    Revealing terms are broadcast in blocks of ``block_bytes``.
+    """
+    return _searched(documents, text, result, block_bytes, False, limits)
 
 
-def _masked(content: bytes, spans: list[dict]) -> str:
-    text, parts, at = content.decode(), [], 0
-    for s in spans:
-        if s["start"] >= at:
-            parts += [text[at : s["start"]], f"[{s['kind'].upper()}]"]
-        at = max(at, s["end"])
+def _masked(text: str, spans: list[tuple[int, int, str]]) -> str:
+    parts, at = [], 0
+    for start, end, kind in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
     return "".join([*parts, text[at:]])
 
 
-def sanitise(documents: DataFrame, text: str = "text", **limits: float) -> DataFrame:
+def sanitise(documents: DataFrame, text: str = "text", block_bytes: int = 16_000_000, **limits: float) -> DataFrame:
     """``documents`` with every span of personal data in ``text`` replaced by its kind, as in [EMAIL].
 
     Rows, their order of columns and texts without personal data stay as they are.
     """
-    spans = "_personal_spans"
-    found = find_personal_data(documents, text, spans, **limits)
-    clean = per_text(lambda: _masked, pa.string())(F.col(text), F.col(spans))
-    return found.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(F.col(text))).select(*documents.columns)
+    clean = free_name(documents, "clean")
+    found = _searched(documents, text, clean, block_bytes, True, limits)
+    return found.withColumn(text, F.when(F.col(text).isNotNull(), F.col(clean))).select(*documents.columns)
 
 
 def _listed(spans: Column) -> Column:

@@ -5,8 +5,10 @@ Texts reach Python as UTF-8 bytes in Arrow batches.  A NULL text counts as empty
 
 from __future__ import annotations
 
+import ctypes
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from typing import Iterator as Batches
 
 import pyarrow as pa
@@ -33,6 +35,13 @@ def as_bytes(texts: pa.Array) -> Iterator[bytes]:
     return (t.as_py() or b"" for t in texts.cast(kind))
 
 
+def free_memory() -> None:
+    """Gives unused memory back to the system.  For the end of a task: its Python worker lives on, and others share the machine."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def per_text(setup: Callable[[], Callable], returns: pa.DataType) -> Callable[..., Column]:
     """A column function that applies Python to each text.
 
@@ -47,6 +56,7 @@ def per_text(setup: Callable[[], Callable], returns: pa.DataType) -> Callable[..
             texts, *more = columns if isinstance(columns, tuple) else (columns,)
             rows = zip(as_bytes(texts), *((v.as_py() for v in c) for c in more), strict=True)
             yield pa.array((work(*row) for row in rows), returns)
+        free_memory()
 
     def one(batches: Batches[pa.Array]) -> Batches[pa.Array]:
         return run(batches)
@@ -64,7 +74,7 @@ def per_text(setup: Callable[[], Callable], returns: pa.DataType) -> Callable[..
 def count_terms(
     documents: DataFrame, text: str, terms_of: Callable[[bytes], Iterable], held: int = 200_000
 ) -> DataFrame:
-    """Document frequency of every term: rows (term binary, n long).
+    """Document frequency of every term: rows (term binary, n long).  ``terms_of`` gives the different terms of a text.
 
     Each task adds up its documents before the shuffle, and hands on what it
     has whenever ``held`` different terms are in memory.
@@ -80,10 +90,12 @@ def count_terms(
 
         for batch in batches:
             for t in as_bytes(batch.column(0)):
-                seen.update(set(terms_of(t)))
-                if len(seen) > held:
-                    yield flush()
+                for some in batched(terms_of(t), held):
+                    seen.update(some)
+                    if len(seen) > held:
+                        yield flush()
         yield flush()
+        free_memory()
 
     parts = documents.select(text).mapInArrow(run, "term binary, n long")
     return parts.groupBy("term").agg(F.sum("n").alias("n"))
@@ -101,6 +113,14 @@ def bounded_blocks(rows: DataFrame, limit_bytes: int) -> Iterator[list[Row]]:
         yield rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(blocks)) == block).collect()
 
 
+def free_name(table: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to be no column of ``table``."""
+    taken = {c.lower() for c in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def saved(rows: DataFrame) -> DataFrame:
     """``rows`` computed once and kept in the session's shared checkpoint folder."""
     checkpoint_root(rows.sparkSession)

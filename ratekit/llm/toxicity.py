@@ -175,7 +175,7 @@ def _toxic_words(first: DataFrame) -> tuple[dict[bytes, int], DataFrame]:
     sizes = {r.toxic: r["count"] for r in first.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return {}, first.sparkSession.createDataFrame([], "term binary, n long")
-    toxic, clean = (count_terms(first.where(F.col("toxic") == t), "text", folded_words) for t in (1, 0))
+    toxic, clean = (count_terms(first.where(F.col("toxic") == t), "text", lambda text: set(folded_words(text))) for t in (1, 0))
     clean = saved(clean)
     share = F.lit(sizes[1] / (sizes[0] + sizes[1]))
     n1, n0 = F.col("n"), F.coalesce("n0", F.lit(0))
