@@ -2,6 +2,9 @@
 
 Toxic documents go, one document of each class of near duplicates stays, documents that repeat
 benchmark passages go, personal data is masked, and what is left is packed.
+
+Every stage takes tables of any size, empty ones too, and keeps all columns, whatever their names.  A
+NULL text counts as empty and stays; rows without a doc_id are documents like others.  Of exact copies one stays.
 """
 
 from __future__ import annotations
@@ -14,14 +17,16 @@ from ratekit.llm.near_duplicates import drop_near_duplicates
 from ratekit.llm.packing import packing_report
 from ratekit.llm.privacy import sanitise
 from ratekit.llm.queries import tokenizer_file
+from ratekit.llm.texts import free_name
 from ratekit.llm.toxicity import THRESHOLD, score_toxicity
 from ratekit.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the folder's labels, does not reject."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), result="_toxicity")
-    return scored.where(F.col("_toxicity") < THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = score_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), result=score)
+    return scored.where(F.col(score) < THRESHOLD).select(*docs.columns)
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,8 +36,9 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the folder's benchmark."""
-    found = find_test_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), result="_found")
-    return found.where(~is_contaminated("_found")).select(*docs.columns)
+    passages = free_name(docs, "passages")
+    found = find_test_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), result=passages)
+    return found.where(~is_contaminated(passages)).select(*docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
