@@ -122,6 +122,8 @@ def find_cutoffs(
             .where((F.col("before") < F.col("need")) & (F.col("before") + F.col("cnt") >= F.col("need")))
             .collect()
         )
+        if not bounds:  # no rows, so no strata
+            return []
         if not prefixes:
             info = {int(b["stratum"]): (int(b["total"]), int(b["need"])) for b in bounds}
         prefixes = {int(b["stratum"]): b["bucket"] for b in bounds}

@@ -103,7 +103,7 @@ class RatingStudy:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the Parquet table ``name`` of this study and read it back."""
         df.write.parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))  # an empty table may have no file to take it from
 
     def _once(self, key, build):
         if key not in self._memo:
@@ -167,10 +167,9 @@ class RatingStudy:
         cuts = self._memo["staged"][1]
         labelled, cutoffs = draw_from_staged(staged, ENRICHED_COLUMNS, share=self.share)
         path = self.path("split")
-        labelled.select(*ENRICHED_COLUMNS, "stratum", "candidate", "covered", "split").write.partitionBy(
-            "split"
-        ).parquet(path)
-        labelled = self.spark.read.parquet(path)
+        labelled = labelled.select(*ENRICHED_COLUMNS, "stratum", "candidate", "covered", "split")
+        labelled.write.partitionBy("split").parquet(path)
+        labelled = self.spark.read.schema(labelled.schema).parquet(path)
         train = labelled.where(F.col("split") == "train").select(*ENRICHED_COLUMNS)
         holdout = labelled.where(F.col("split") == "holdout").select(*ENRICHED_COLUMNS)
         return {"labelled": labelled, "train": train, "holdout": holdout, "cutoffs": cutoffs, "cuts": cuts}
@@ -256,6 +255,8 @@ class RatingStudy:
         on the holdout around the training mean."""
         best = self.best_lambda("train")
         lam = best["lam_fine"]
+        if lam is None:  # nothing to tune on
+            return self.model(fit_on=fit_on)
         if fit_on == "train":
             grid = fine_grid(best["lam_coarse"])
             return self.model(grid).at(grid.index(lam))
@@ -263,7 +264,7 @@ class RatingStudy:
 
     def refit(self, name: str, rows: DataFrame) -> EffectsModel:
         """The four effects at the tuned penalty, fitted on all of ``rows``."""
-        lam = self.best_lambda("train")["lam_fine"]
+        lam = self.best_lambda("train")["lam_fine"] or 0.0
         return self._once(("refit", name), lambda: fit_effects(ratings_src.with_time_columns(rows), FACTORS, (lam,)))
 
     # ----------------------------------------------------------------- feed

@@ -25,7 +25,7 @@ def _plain(df: pd.DataFrame) -> pd.DataFrame:
     for c in df.columns:
         s = df[c]
         if pd.api.types.is_datetime64_any_dtype(s):
-            if c == "day":
+            if c in ("day", "month"):
                 df[c] = s.dt.strftime("%Y-%m-%d")
             else:
                 df[c] = pd.to_datetime(s, utc=True).dt.tz_localize(None).astype("datetime64[us]").astype("int64")

@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ratekit.plans import history_reports, profile_reports
+from ratekit.operators.recommend import recommend
+from ratekit.plans import history_reports, profile_reports, recommendation_reports
 from ratekit.plans.study import RatingStudy
 
 FOLDERS = ["sf0.001", "odd"]
@@ -100,3 +101,28 @@ def test_samples_come_from_train_and_presence_round_trips(spark, data_root, fold
     assert set(wide["user_id"]) == set(users)
     long = wide.melt(id_vars="user_id", var_name="item_id", value_name="x").dropna()
     assert {(int(u), int(i)) for u, i in long[["user_id", "item_id"]].itertuples(index=False)} == set(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_hit_rate_counts_recommended_items_that_were_rated_later(spark, data_root, folder):
+    data_dir = _dir(data_root, folder)
+    study = RatingStudy.of(spark, data_dir)
+    given = recommend(study.enriched, study.items, study.refit("history", study.enriched)).toPandas()
+    seen = set(zip(*(study.enriched.select("user_id", "item_id").toPandas()[c] for c in ("user_id", "item_id"))))
+    assert not seen & set(zip(given.user_id, given.item_id))
+    later: dict = {}
+    for r in study.feed_events.select("user_id", "item_id", "rating").collect():
+        later.setdefault(r.user_id, {}).setdefault(r.item_id, []).append(r.rating)
+    want = {}
+    for r in given.itertuples():
+        if r.user_id in later:
+            users, hits = want.setdefault(r.rank, ([], []))
+            users.append(r.user_id)
+            if r.item_id in later[r.user_id]:
+                hits.append(later[r.user_id][r.item_id])
+    got = {r["rank"]: r for r in recommendation_reports.recommendation_hit_rate(spark, data_dir).collect()}
+    assert got.keys() == want.keys() and sum(r.n_hits for r in got.values()) > 0
+    for rank, (users, hits) in want.items():
+        events = [x for h in hits for x in h]
+        assert (got[rank].n_users, got[rank].n_hits) == (len(users), len(hits))
+        assert got[rank].avg_rating == (pytest.approx(np.mean(events)) if events else None)
