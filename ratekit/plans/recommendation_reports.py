@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratekit.operators.backtest import score_by_year
 from ratekit.operators.recommend import recommend
+from ratekit.operators.timeline import utc_day
 from ratekit.plans import feed_reports
 from ratekit.plans.feed_reports import MERGE_FEED_INTO_HISTORY_SQL, REFIT_ON_MERGED_HISTORY_SQL
 from ratekit.plans.history_reports import ENRICH_RATINGS_SQL
@@ -72,29 +74,8 @@ def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each year but the first: the model (penalty 1, no week effects) fitted on all
     earlier ratings and scored on that year's, as production would have seen it."""
-    day = F.date_from_unix_date(F.floor(F.col("ts") / 86400).cast("int"))
-    rows = RatingStudy.of(spark, data_dir).enriched.withColumn("year", F.year(day))
-    years = sorted(r.year for r in rows.select("year").distinct().collect())  # a few dozen at most
-    # All years are fitted side by side: a row counts for every cut-off year after its own.
-    later = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda y: y > F.col("year"))
-    fitted = rows.withColumn("cutoff", F.explode(later))
-    means = fitted.groupBy("cutoff").agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n_train")).checkpoint()
-    fitted = fitted.join(F.broadcast(means), "cutoff").withColumn("left", F.col("rating") - F.col("mu"))
-    scored = rows.withColumn("cutoff", F.col("year")).join(F.broadcast(means), "cutoff").withColumn("pred", F.col("mu"))
-    for factor in ("item_id", "user_id", "genres"):
-        effect = fitted.groupBy("cutoff", factor).agg((F.sum("left") / (F.count(F.lit(1)) + 1)).alias("b")).checkpoint()
-        effect = effect.select(F.col("cutoff").alias("_cutoff"), F.col(factor).alias("_key"), F.col("b").alias(f"b_{factor}"))
-        same = (F.col("cutoff") == F.col("_cutoff")) & F.col(factor).eqNullSafe(F.col("_key"))
-        fitted = fitted.join(effect, same).withColumn("left", F.col("left") - F.col(f"b_{factor}")).drop("_cutoff", "_key")
-        scored = scored.join(effect, same, "left").drop("_cutoff", "_key")
-        scored = scored.withColumn("pred", F.col("pred") + F.coalesce(f"b_{factor}", F.lit(0.0)))
-    return scored.groupBy("year").agg(
-        F.first("n_train").alias("n_train"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("b_item_id").isNull() | F.col("b_user_id").isNull()).alias("n_cold"),
-        F.sqrt(F.avg((F.col("rating") - F.col("pred")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((F.col("rating") - F.col("mu")) ** 2)).alias("rmse_mean_only"),
-    )
+    rows = RatingStudy.of(spark, data_dir).enriched.withColumn("year", F.year(utc_day()))
+    return score_by_year(rows, ("item_id", "user_id", "genres"))
 
 
 _RECOMMENDED = r""",
