@@ -5,9 +5,13 @@ consecutively.  Longer notices are found by an exact set-similarity join between
 notice templates and blocks of the text: a block matches when it holds at least
 ``threshold`` of a template's different words.  Template words are ordered by their
 frequency in the whole corpus, rarest first, so only texts holding one of a template's
-few rarest words are looked at (prefix filter), and texts with too few of its words are passed
-over.  In the others a block slides over the template's words one by one, with running
+few rarest words are looked at (prefix filter).  A text is passed over as soon as the words after a
+position can't make up for those missing before it (positional filter), or if it is too short
+(length filter).  In the others a block slides over the template's words one by one, with running
 counts.  None of this loses a match.
+
+Some notices differ by a word: "CC BY-NC-SA" holds all of "CC BY-NC".  Where blocks of two such
+notices overlap, the one that explains more words counts, then the one that stands there more fully.
 """
 
 from __future__ import annotations
@@ -29,18 +33,37 @@ PHRASES = {
 }
 
 #: Standard notices of common licenses, with their labels.
-TEMPLATES = [
+NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
     ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("lgpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("agpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+]
+
+#: What a Creative Commons license may add to attribution: short name and name in full.
+CC_TERMS = {"": "", "-nc": "-NonCommercial", "-sa": "-ShareAlike", "-nd": "-NoDerivatives", "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-NonCommercial-NoDerivatives"}
+
+TEMPLATES = NOTICES + [
+    (f"cc-by{short}", notice)
+    for short, full in CC_TERMS.items()
+    for notice in (
+        f"This work is licensed under a Creative Commons Attribution{full} License",
+        *(f"{start}CC BY{short} {version}" for version in ("4.0", "3.0") for start in ("", "Licensed under ")),
+    )
 ]
 
 THRESHOLD = 0.9
+STRETCH = 64  # words
 
 MARKS = pa.struct(
     [
@@ -80,20 +103,49 @@ class TemplateIndex:
             self.templates.append((label, words, need, 2 * len(folded_words(notice.encode()))))
             for word in words[: len(words) - need + 1]:
                 self.rare[word].append(k)
+        sets = [frozenset(t[1]) for t in self.templates]
+        #: Templates that share most of the shorter one's words.
+        self.alike = [{j for j, b in enumerate(sets) if 2 * len(a & b) > min(len(a), len(b))} for a in sets]
 
     def matches(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
-        """Blocks that reach the threshold: (label, start, end, containment).
+        """Blocks that reach the threshold, in text order: (label, start, end, containment).
+
+        Of overlapping blocks of notices that are alike, the one with most words is given.
+        """
+        kept: list[tuple[int, int, int, int]] = []
+        near = defaultdict(list)  # kept blocks by the stretches of text that they touch
+        for k, start, end, n in sorted(self.blocks(words), key=lambda b: (-b[3], len(self.templates[b[0]][1]), b[1], b[0])):
+            touched = range(start // STRETCH, end // STRETCH + 1)
+            if not any(j in self.alike[k] and start < stop and begin < end for t in touched for j, begin, stop in near[t]):
+                kept.append((k, start, end, n))
+                for t in touched:
+                    near[t].append((k, start, end))
+        return [(self.templates[k][0], start, end, n / len(self.templates[k][1])) for k, start, end, n in sorted(kept, key=lambda b: b[1:3])]
+
+    def _reaches(self, k: int, present: set[bytes]) -> bool:
+        """Whether a text with the words ``present`` may hold enough of a template's words."""
+        _, ordered, need, _ = self.templates[k]
+        spare = len(ordered) - need
+        for word in ordered:
+            if word not in present:
+                spare -= 1
+                if spare < 0:
+                    return False
+        return True
+
+    def blocks(self, words: list[bytes]) -> list[tuple[int, int, int, int]]:
+        """All templates' blocks that reach the threshold: (template, start, end, different words).
 
         A block is up to twice as long as its template's notice, and begins and ends with a word of it.
-        Of blocks that overlap, the first with most of the words is given.
+        Of blocks of one template that overlap, the first with most of the words is given.
         """
         present = set(words)
         found = []
         for k in sorted({k for word in self.rare.keys() & present for k in self.rare[word]}):
-            label, ordered, need, length = self.templates[k]
-            wanted = present.intersection(ordered)
-            if len(wanted) < need:
+            _, ordered, need, length = self.templates[k]
+            if len(words) < need or not self._reaches(k, present):
                 continue
+            wanted = present.intersection(ordered)
             best: list[tuple[int, int, int]] = []
             inside: deque[int] = deque()
             count: Counter = Counter()
@@ -112,7 +164,7 @@ class TemplateIndex:
                         best.append((inside[0], at + 1, len(count)))
                     elif len(count) > best[-1][2]:
                         best[-1] = (inside[0], at + 1, len(count))
-            found += [(label, start, end, n / len(ordered)) for start, end, n in best]
+            found += [(k, *block) for block in best]
         return found
 
 

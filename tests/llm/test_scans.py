@@ -70,6 +70,48 @@ def test_notices_with_inserted_words_are_found_at_every_offset():
         assert index.matches(text) == [("cc-by-nc", at, at + 10, 1.0) for at in (offset, offset + 50)]
 
 
+def test_every_notice_gives_its_own_label_alone():
+    index = TemplateIndex(TEMPLATES, {}, 0.9)
+    filler = [f"w{i}".encode() for i in range(80)]
+    for label, notice in TEMPLATES:
+        words = folded_words(notice.encode())
+        for text in (words, filler + words + filler):
+            assert {m[0] for m in index.matches(text)} == {label}, notice
+    both = folded_words(" ".join(notice for _, notice in TEMPLATES[:2]).encode())
+    assert {m[0] for m in index.matches(both)} == {"mit", "apache"}
+    assert [m[0] for m in index.matches(folded_words(b"(c) 2020 A. Body. CC BY-NC-SA 4.0"))] == ["cc-by-nc-sa"]
+    assert [m[0] for m in index.matches(folded_words(b"This work is licensed under a Creative Commons Attribution 4.0 International License."))] == ["cc-by"]
+    assert index.matches(folded_words(b"sent in cc by mistake, 4 times")) == []
+
+
+def test_blocks_and_phrases_match_brute_force(spark):
+    rng = random.Random(8)
+    templates = [("x", "a b c d e f"), ("y", "e f g h a"), ("z", "k")]
+    index = TemplateIndex(templates, {b"a": 9, b"e": 5}, 0.7)
+    for _ in range(300):
+        text = [rng.choice(b"abcdefghijk").to_bytes() for _ in range(rng.randrange(30))]
+        want = set()
+        for k, (_, notice) in enumerate(templates):
+            wanted = set(notice.encode().split())
+            size = 2 * len(wanted)
+            if any(len(wanted & set(text[at : at + size])) >= 0.7 * len(wanted) for at in range(len(text))):
+                want.add(k)
+        assert {b[0] for b in index.blocks(text)} == want
+    names = ["MIT", "license", "Apache", "general", "public", "License,", "-"]
+    texts = [" ".join(rng.choice(names) for _ in range(rng.randrange(40))) for _ in range(60)]
+    rows = [*enumerate(texts), (0, texts[0])]  # a repeated row
+    documents = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS license", "2 AS n_words")
+    got = license_report(documents).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        told = words(texts[r.doc_id])
+        phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+        found = [(at, label) for label, p in phrases.items() for at in range(len(told)) if [str(w, "utf-8") if isinstance(w, bytes) else w for w in told[at : at + len(p)]] == p]
+        at = [a for a, _ in found]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(told), len(at), min(at, default=None), max(at, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in found}))
+
+
 # Addresses and numbers below are made up for the test.
 ODD = [
     "a@b.c%d@e.f x@y @z.q a@b@c.de",
