@@ -65,10 +65,3 @@ def split_hash(
             col_(ts).cast("string"),
         )
     )
-
-
-def strict_rmse(target: str | Column, pred: str | Column) -> Column:
-    """RMSE that is NULL when any prediction is NULL (never silently skipped)."""
-    t, p = col_(target), col_(pred)
-    err = t - p
-    return F.when(F.count(err) == F.count(F.lit(1)), F.sqrt(F.avg(err * err)))

@@ -51,16 +51,6 @@ def _sum_columns(cols: list[Column]) -> Column:
     return total
 
 
-def measured_small(table: DataFrame, key: str, width: int) -> bool:
-    """Whether ``table`` (a materialized effect table) fits the broadcast threshold.
-
-    The bound is computed from the table itself: its row count times the bytes
-    of a row, with string keys measured, so a table that grows with the data
-    is shuffle-joined instead of broadcast.
-    """
-    return _table_facts(table, key, width, (), [])[0]
-
-
 @dataclass
 class EffectsModel:
     """``mu`` plus one effect table per factor, with one effect column per penalty.
@@ -411,8 +401,8 @@ def _table_facts(
     extra: list[Column] | None = None,
 ) -> tuple[bool, list[int], dict]:
     """One pass over a materialized effect table: whether it fits the broadcast
-    threshold (see :func:`measured_small`), the penalties whose denominator
-    ``n + lam`` is zero somewhere, and any ``extra`` aggregates."""
+    threshold (its rows times the bytes of a row, string keys measured), the penalties
+    whose denominator ``n + lam`` is zero somewhere, and any ``extra`` aggregates."""
     is_string = dict(table.dtypes)[key] == "string"
     key_bytes = F.sum(F.length(key)) if is_string else F.count(F.lit(1)) * 8
     aggs = [F.count(F.lit(1)).alias("_n_rows"), key_bytes.alias("_key_bytes")]

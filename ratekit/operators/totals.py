@@ -27,8 +27,8 @@ def arrival_day() -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds("arrived_at") / DAY).cast("int"))
 
 
-def _both(*values: str) -> list:
-    """An item row and a user row of each input row, with further columns."""
+def _both(*values: str | Column) -> list:
+    """Columns that turn a row into one for its item and one for its user, each with ``values``."""
     item, user = (F.struct(F.lit(k[:-3]).alias("entity"), F.col(k).alias("id")) for k in ("item_id", "user_id"))
     return [F.inline(F.array(item, user)), *values]
 
