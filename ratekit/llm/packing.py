@@ -67,7 +67,7 @@ class WordTokenizer:
         if None in ids:
             if len(self.known) > self.HELD:
                 self.known.clear()
-            self._learn({w for w, i in zip(rest, ids, strict=True) if i is None})
+            self._learn({w for w in rest if w not in self.known})
             ids = list(map(self.known.__getitem__, rest))
         return self._ids(first) + b"".join(ids)
 

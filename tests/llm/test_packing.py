@@ -31,6 +31,13 @@ def test_ids_are_the_tokenizers_own(tokenizer):
         assert np.frombuffer(encode(t), encode.kind).tolist() == want, repr(t)
 
 
+def test_ids_stay_right_when_known_words_are_dropped(tokenizer, monkeypatch):
+    monkeypatch.setattr(WordTokenizer, "HELD", 3)
+    encode = WordTokenizer(tokenizer)
+    for t in ("the sea and a stone wall", "old sea stone", "a new wall and the sea"):
+        assert np.frombuffer(encode(t), encode.kind).tolist() == encode.tokenizer.encode(t, add_special_tokens=False).ids
+
+
 def test_neighbours_on_the_curve_touch():
     side = range(8)
     points = np.array([(x, y, z) for x in side for y in side for z in side])
