@@ -5,8 +5,10 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ratekit.llm import packing
 from ratekit.llm.packing import SEQUENCE, WordTokenizer, hilbert_key, pack_documents, packing_report
 
 SCHEMA = "doc_id long, text string"
@@ -38,6 +40,17 @@ def test_ids_stay_right_when_known_words_are_dropped(tokenizer, monkeypatch):
         assert np.frombuffer(encode(t), encode.kind).tolist() == encode.tokenizer.encode(t, add_special_tokens=False).ids
 
 
+def test_a_task_with_more_words_than_it_remembers(tokenizer, monkeypatch):
+    monkeypatch.setattr(packing.WordTokenizer, "HELD", 100)
+    monkeypatch.setattr(packing.WordTokenizer, "_open", {})
+    texts = [" ".join(f"w{i * j % 997}" for j in range(60)) for i in range(1, 200)]
+    batch = pa.record_batch([pa.array(range(len(texts)), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    (out,) = packing._tokenized(tokenizer)(iter([batch]))
+    encode = WordTokenizer(tokenizer)
+    for text, data in zip(texts, out["ids"].to_pylist(), strict=True):
+        assert np.frombuffer(data, encode.kind).tolist() == [*encode.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_neighbours_on_the_curve_touch():
     side = range(8)
     points = np.array([(x, y, z) for x in side for y in side for z in side])
