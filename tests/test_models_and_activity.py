@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from helpers import duckdb_over
@@ -96,6 +97,22 @@ def test_similar_items_in_several_blocks(spark, small_dir):
     assert [(r.item_id, r.rank, r.similar_item_id, r.n_shared) for r in parts] == [(r.item_id, r.rank, r.similar_item_id, r.n_shared) for r in whole]
 
 
+def test_only_the_best_matches_of_an_item_leave_a_task(spark, monkeypatch):
+    """100 made-up users rate all of 60 items: each item has 59 partners."""
+    random.seed(5)
+    rows = [(u, i, random.randrange(1, 11) / 2) for u in range(100) for i in range(60)]
+    sent, arrow = [], GroupedData.applyInArrow
+
+    def count(self, *args):
+        out = arrow(self, *args)
+        sent.append(out.count())
+        return out
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", count)
+    assert similar_items(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), top=2).count() == 120
+    assert sent == [120]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_active_users_are_close(spark, data_root, folder):
     data = os.path.join(data_root, folder)
