@@ -334,3 +334,11 @@ def test_repeated_ratings_collapse_before_the_shuffle(spark):
     plan = current_ratings(rows)._jdf.queryExecution().sparkPlan().toString()
     assert "REPARTITION" not in plan and "Repartition" not in plan
     assert [tuple(r) for r in current_ratings(rows).collect()] == [(1, 2, 3.0, 4, 1)]
+
+
+def test_lookups_in_a_large_user_table_do_not_shuffle_the_rows(spark):
+    rows = spark.range(400_000).selectExpr("id AS user_id", "id % 2 AS item_id", "CAST(id % 10 AS DOUBLE) AS rating")
+    model = fit_effects(rows, ("item_id", "user_id"), tuple(range(60)))
+    assert not model.small["user_id"]  # sixty effects a user are too much to broadcast, one is not
+    plan = model.at(1).predict(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
