@@ -10,6 +10,7 @@ from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from helpers import duckdb_over
+from ratekit.operators import joint
 from ratekit.operators.bootstrap import rmse_gaps
 from ratekit.operators.effects import fit_effects
 from ratekit.operators.factorize import predict_factors
@@ -90,6 +91,21 @@ def test_gaps_between_the_models(spark, small_dir):
     assert got[0].lower > 0  # item effects do help
 
 
+def test_joint_fit_settles_items_and_their_genres_quickly(spark, monkeypatch):
+    """Made-up ratings of 60 items in two genres: after eight turns, residuals add up to the penalty times each effect."""
+    monkeypatch.setattr(joint, "TURNS", 8)
+    random.seed(6)
+    made = [(random.randrange(300), random.randrange(60)) for _ in range(20_000)]
+    rows = [(u, i, 3 + (i % 7) / 5 + (i % 2) + (u % 5) / 10, f"g{i % 2}", 0) for u, i in made]
+    model = fit_jointly(spark.createDataFrame(rows, SCHEMA), ("item_id", "user_id", "genres"), lam=0.5, tolerance=1e-9)
+    effect = {f: {r[f]: r.e0 for r in model.tables[f].collect()} for f in model.factors}
+    left = {g: -0.5 * e for g, e in effect["genres"].items()}
+    for u, i, rating, g, _ in rows:
+        left[g] += rating - model.mu - effect["item_id"][i] - effect["user_id"][u] - effect["genres"][g]
+    assert max(map(abs, left.values())) < 0.02
+    assert sum(effect["item_id"].values()) == pytest.approx(sum(effect["genres"].values()), abs=0.02)
+
+
 def test_similar_items_in_several_blocks(spark, small_dir):
     current = feed_reports.current_ratings(spark, small_dir)
     whole = sorted(similar_items(current).collect())
