@@ -21,7 +21,7 @@ from ratekit.operators.history import current_ratings, merge_events
 from ratekit.operators.sampling import presence_matrix, presence_sample, sample_keys
 from ratekit.operators.split import draw_split
 from ratekit.sources import catalog, feed
-from ratekit.sources.ratings import orphan_item_ratings
+from ratekit.sources.ratings import enrich_ratings, orphan_item_ratings
 from ratekit.sources.tables import FEED_SCHEMA, RATINGS_SCHEMA
 
 
@@ -342,3 +342,10 @@ def test_lookups_in_a_large_user_table_do_not_shuffle_the_rows(spark):
     assert not model.small["user_id"]  # sixty effects a user are too much to broadcast, one is not
     plan = model.at(1).predict(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+def test_a_large_catalogue_does_not_shuffle_the_ratings(spark):
+    items = spark.range(500_000).selectExpr("id AS item_id", "concat('A made-up title ', id) AS title", "'Drama' AS genres").checkpoint()
+    ratings = spark.range(10).selectExpr("id AS user_id", "id AS item_id", "3.0D AS rating", "id AS ts")
+    plan = enrich_ratings(ratings, items)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
