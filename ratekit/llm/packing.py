@@ -11,33 +11,36 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratekit.llm.texts import as_bytes, free_memory, saved
+from ratekit.llm.texts import free_memory, saved
 
 SEQUENCE = 1024
 END = 0  # the id behind each document
 DIMENSIONS, BITS = 3, 12
+TEXT_BYTES = 24 << 20  # texts encoded together, about
 
 #: How byte-level tokenizers split a text before they merge.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_ODD = re.compile(r"\s|^$")
-_UNSAFE = re.compile(r"\s ")
+_LINES = re.compile(r"\S+(?:\n\S+)*").fullmatch
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
 
 class WordTokenizer:
-    """Token ids of a byte-level tokenizer, each different word encoded once.
+    """Token ids of a byte-level tokenizer, each different word of many texts encoded once.
 
     Such tokenizers never join characters across the start of a space that follows a
     non-space, so a text's ids are those of its pieces between these places.
     """
 
-    HELD = 1_500_000
+    HELD = 100_000  # words encoded in one go
+    GATHERED = 1 << 20  # words whose ids are put together in one go, unless a single text has more
     _open: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str):
@@ -45,7 +48,6 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
         plan = json.loads(self.tokenizer.to_str())
         self.added = re.compile("|".join(re.escape(t["content"]) for t in plan["added_tokens"]) or "(?!)").search
         self.quick = _quick_encoding(plan)
@@ -60,30 +62,56 @@ class WordTokenizer:
 
     def __call__(self, text: str) -> bytes:
         """The ids of a text as packed integers of ``kind``."""
-        if _UNSAFE.search(text):
-            return b"".join(map(self._ids, _SAFE_CUT.split(text)))
-        first, *rest = text.split(" ")
-        ids = list(map(self.known.get, rest))
-        if None in ids:
-            if len(self.known) > self.HELD:
-                self.known.clear()
-            self._learn({w for w in rest if w not in self.known})
-            ids = list(map(self.known.__getitem__, rest))
-        return self._ids(first) + b"".join(ids)
-
-    def _learn(self, words: set[str]) -> None:
-        """Encodes new words, each behind a space, in one go: a line break between them is always a token of its own."""
-        plain = [w for w in words if w.isalnum() or not (_ODD.search(w) or self.added(w))] if self.quick else []
-        ids = np.array(self.quick(" " + "\n ".join(plain) + "\n"), self.kind) if plain else np.empty(0, self.kind)
-        ends = np.flatnonzero(ids == self.line_break) * self.kind.itemsize if plain else ids
-        if len(ends) != len(plain):
-            plain, ends = [], ids[:0]
-        data, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends.tolist(), strict=True):
-            self.known[word] = data[start:end]
-            start = end + self.kind.itemsize
-        for word in words.difference(plain):
-            self.known[word] = self._ids(" " + word)
+        return next(self.encode_all(pa.array([text])))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, NULL as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        pieces = pc.split_pattern(texts, " ")
+        coded = pieces.flatten().dictionary_encode()
+        bounds, codes = pieces.offsets.to_numpy().astype(np.int64), coded.indices.to_numpy().copy()
+        words = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), pa.scalar(" ", pa.large_string()))[0].as_py().split(" ")
+
+        spaced = np.array([not w or w[-1].isspace() for w in words])[codes]
+        spaced[bounds[1:] - 1] = False  # no space follows
+        unsafe = set((np.searchsorted(bounds, np.flatnonzero(spaced), "right") - 1).tolist())
+
+        ids = self._behind_spaces(words) + [self._ids(words[c]) for c in codes[bounds[:-1]]]
+        codes[bounds[:-1]] = len(words) + np.arange(len(texts))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.kind.itemsize
+        starts, known = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), self.kind)
+        del ids, words
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + self.GATHERED, "right")) - 1)
+            some = codes[bounds[first] : bounds[last]]
+            ends = np.cumsum(sizes[some])
+            found = known[np.repeat(starts[some] - ends + sizes[some], sizes[some]) + np.arange(ends[-1])]
+            cuts = [0, *ends[bounds[first + 1 : last + 1] - bounds[first] - 1].tolist()]
+            for k, (start, end) in enumerate(pairwise(cuts), first):
+                yield self._in_pieces(texts[k].as_py()) if k in unsafe else found[start:end].tobytes()
+            first = last
+
+    def _in_pieces(self, text: str) -> bytes:
+        first, *rest = _SAFE_CUT.split(text)
+        return self._ids(first) + b"".join(self._behind_spaces([p[1:] for p in rest]))
+
+    def _behind_spaces(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it."""
+        return [ids for some in batched(words, self.HELD) for ids in self._joined(some)]
+
+    def _joined(self, words: tuple[str, ...]) -> Iterator[bytes]:
+        """Encodes words, each behind a space, in one go: a line break between two words or lines is always a token of its own."""
+        plain = [w.isalnum() or bool(_LINES(w)) and not self.added(w) for w in words] if self.quick else [False] * len(words)
+        lines = [w.count("\n") + 1 for w in compress(words, plain)]
+        ids = np.array(self.quick(" " + "\n ".join(compress(words, plain)) + "\n") if lines else [], self.kind)
+        breaks = np.flatnonzero(ids == self.line_break) if lines else ids
+        if len(breaks) != sum(lines):
+            plain, lines = [False] * len(words), []
+        ends = breaks[np.cumsum(lines, dtype=np.int64) - 1] * self.kind.itemsize
+        data, starts = ids.tobytes(), [0, *(ends + self.kind.itemsize).tolist()]
+        cuts = map(slice, starts, ends.tolist())
+        return (data[next(cuts)] if p else self._ids(" " + w) for w, p in zip(words, plain, strict=True))
 
     def _ids(self, piece: str) -> bytes:
         if self.quick and not self.added(piece):
@@ -137,22 +165,23 @@ def hilbert_key(places: np.ndarray, bits: int = BITS) -> np.ndarray:
 def _tokenized(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = WordTokenizer.at(path)
-        axes = np.random.Generator(np.random.PCG64(5)).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
+        axes = np.random.Generator(np.random.PCG64(5)).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32).T.copy()
         end = np.array([END], encode.kind).tobytes()
         for whole in batches:
-            for start in range(0, whole.num_rows, 1000):
-                batch = whole.slice(start, 1000)
-                tokens = [encode(t.decode()) + end for t in as_bytes(batch.column(1))]
+            rows = max(1, whole.num_rows * TEXT_BYTES // max(1, whole.nbytes))
+            for start in range(0, whole.num_rows, rows):
+                batch = whole.slice(start, rows)
+                tokens = [ids + end for ids in encode.encode_all(batch.column(1))]
                 points = np.zeros((len(tokens), DIMENSIONS))
                 for k, t in enumerate(tokens):
-                    points[k] = axes[np.frombuffer(t, encode.kind) & 0xFFFF].sum(axis=0)
+                    places = np.frombuffer(t, encode.kind) & 0xFFFF
+                    points[k] = [np.add.accumulate(axis[places])[-1] for axis in axes]
                 points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
                 keys = hilbert_key(np.minimum((points + 1) * (1 << BITS - 1), (1 << BITS) - 1))
                 spread = np.array([zlib.crc32(str(i).encode()) for i in batch.column(0).to_pylist()], np.int64)
                 keys = keys << 26 | spread >> 6  # copies of one text stay neighbours, and can still be dealt out
                 sizes = [len(t) // encode.kind.itemsize for t in tokens]
                 yield pa.record_batch([batch.column(0), pa.array(keys), pa.array(sizes, pa.int64()), pa.array(tokens, pa.binary())], ["doc_id", "key", "doc_tokens", "ids"])
-        encode.known.clear()
         free_memory()
 
     return run

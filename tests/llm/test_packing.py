@@ -33,6 +33,17 @@ def test_ids_are_the_tokenizers_own(tokenizer):
         assert np.frombuffer(encode(t), encode.kind).tolist() == want, repr(t)
 
 
+def test_new_words_of_many_texts_are_encoded_in_one_go(tokenizer):
+    encode = WordTokenizer(tokenizer)
+    texts = [*ODD, None, *(f"the w{i} stone\nx{i} wall" for i in range(500))]
+    quick, calls = encode.quick, []
+    encode.quick = lambda piece: calls.append(piece) or quick(piece)
+    found = list(encode.encode_all(pa.array(texts)))
+    assert [np.frombuffer(i, encode.kind).tolist() for i in found] == [encode.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sum("w7 " in c or "w7\n" in c for c in calls) == 1 and sum(len(c) > 1000 for c in calls) == 1
+    assert len(calls) < len(texts) + 100  # one for each text's first word, which has no space before it
+
+
 def test_ids_stay_right_when_known_words_are_dropped(tokenizer, monkeypatch):
     monkeypatch.setattr(WordTokenizer, "HELD", 3)
     encode = WordTokenizer(tokenizer)
