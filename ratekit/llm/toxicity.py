@@ -118,26 +118,34 @@ def train_machine(toxic: dict[bytes, int], clean: list[bytes], cost: float = 10.
     quarter = LANDMARKS // 4
     frequent = np.argsort(-held, kind="stable")
     chosen = [*frequent[:quarter], *random.permutation(frequent[quarter:])[:quarter], *(len(toxic) + random.permutation(len(clean))[: 2 * quarter])]
-    landmarks = np.zeros((FEATURES, len(chosen)), np.float32)
-    for k, i in enumerate(chosen):
-        feature, weight = triples(words[i])
-        np.add.at(landmarks[:, k], feature, weight)
-    kernel = np.array([weight @ landmarks[feature] for feature, weight in map(triples, words)])
+    # Only triples that a landmark has get a row; the first row stands for all others.
+    parts = [triples(words[i]) for i in chosen]
+    held_features = np.unique(np.concatenate([feature for feature, _ in parts]))
+    row_of = np.zeros(FEATURES, np.int32)
+    row_of[held_features] = np.arange(1, len(held_features) + 1)
+    landmarks = np.zeros((len(held_features) + 1, len(chosen)), np.float32)
+    for k, (feature, weight) in enumerate(parts):
+        np.add.at(landmarks[:, k], row_of[feature], weight)
+    kernel = np.empty((len(words), len(chosen)))
+    for i, (feature, weight) in enumerate(map(triples, words)):
+        kernel[i] = weight @ landmarks[row_of[feature]]
     values, vectors = np.linalg.eigh(kernel[chosen])
     good = values > 1e-4 * values.max()
     project = vectors[:, good] / np.sqrt(values[good])
     x = np.column_stack((kernel @ project, np.ones(len(words))))
+    del kernel
     w = np.zeros(x.shape[1])
     ridge = np.eye(len(w)) * len(words) / (cost * 100)
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         near = target * (x @ w) < 1
-        weighted = x[near] * importance[near, None]
-        new = np.linalg.solve(ridge + weighted.T @ x[near], weighted.T @ target[near])
+        some = x[near]
+        weighted = some * importance[near, None]
+        new = np.linalg.solve(ridge + weighted.T @ some, weighted.T @ target[near])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
-    return WordMachine(landmarks @ (project @ w[:-1]).astype(np.float32), float(w[-1]))
+    return WordMachine((landmarks @ (project @ w[:-1]).astype(np.float32))[row_of], float(w[-1]))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-4) -> np.ndarray:

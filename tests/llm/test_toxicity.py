@@ -1,6 +1,7 @@
 """Toxicity scores: accuracy on held-out texts, made up for the tests with invented insults."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -50,3 +51,13 @@ def test_folded_weights_equal_the_kernel_machine():
     assert machine.scores(b" \n").size == 0
     assert np.allclose(machine.top(text, piece=9)[0], max(want), atol=1e-4)
     assert isinstance(machine, WordMachine) and len(_NORM) == 65
+
+
+def test_training_keeps_no_table_of_all_triples():
+    rng = random.Random(4)
+    words = sorted({"".join(rng.choice("aeioulrstnm") for _ in range(rng.randrange(4, 10))).encode() for _ in range(2000)})
+    tracemalloc.start()
+    train_machine(dict.fromkeys(words[::10], 2), [w for i, w in enumerate(words) if i % 10])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
