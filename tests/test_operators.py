@@ -12,6 +12,7 @@ from fractions import Fraction
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratekit.functions.columns import nearest_week
@@ -20,8 +21,9 @@ from ratekit.operators.explore import group_intervals
 from ratekit.operators.history import current_ratings, merge_events
 from ratekit.operators.sampling import presence_matrix, presence_sample, sample_keys
 from ratekit.operators.split import draw_split
+from ratekit.plans.study import RatingStudy
 from ratekit.sources import catalog, feed
-from ratekit.sources.ratings import enrich_ratings, orphan_item_ratings
+from ratekit.sources.ratings import ENRICHED_COLUMNS, enrich_ratings, orphan_item_ratings
 from ratekit.sources.tables import FEED_SCHEMA, RATINGS_SCHEMA
 
 
@@ -242,6 +244,19 @@ def test_split_laws_and_draw_order(spark):
     assert sorted(map(tuple, got_candidates[cols].itertuples(index=False))) == sorted(want)
 
 
+def test_split_writes_no_whole_hash_and_sorts_no_rows(spark, tmp_path, monkeypatch):
+    rows = [(u, i, float(1 + (u * i) % 9) / 2, 10**9 + u * 1000 + i) for u in range(60) for i in range(u % 9 + 1)]
+    spark.createDataFrame(rows, RATINGS_SCHEMA).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([("1::A Film (1990)::Drama",)], "line string").write.parquet(f"{tmp_path}/catalog_lines.parquet")
+    study, writers = RatingStudy(spark, str(tmp_path)), []
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    partition_by = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *c: writers.append(spark.conf.get(setting)) or partition_by(self, *c))
+    assert study.labelled.count() == len(rows)
+    assert {t for c, t in study.staged.dtypes if c not in ENRICHED_COLUMNS} == {"int"}
+    assert writers == ["2"] and spark.conf.get(setting) == "0"  # with fewer writers than parts, Spark sorts
+
+
 # ------------------------------------------------------------------ history
 def test_merge_is_idempotent_and_current_rating_wins(spark):
     history = spark.createDataFrame(
