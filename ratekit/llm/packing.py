@@ -47,7 +47,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.kind = _id_type(self.tokenizer)
         plan = json.loads(self.tokenizer.to_str())
         self.added = re.compile("|".join(re.escape(t["content"]) for t in plan["added_tokens"]) or "(?!)").search
         self.quick = _quick_encoding(plan)
@@ -119,6 +119,10 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.kind).tobytes() if piece else b""
 
 
+def _id_type(tokenizer) -> np.dtype:
+    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
 def _quick_encoding(plan: dict):
     """A faster encoder of the same ids for plain byte-level tokenizers whose ids follow their merges, else None."""
     model, split = plan["model"], plan["pre_tokenizer"] or {}
@@ -199,8 +203,11 @@ def pack_documents(documents: DataFrame, tokenizer: str, text: str = "text") ->
     all executors can read.  NULL and empty texts have the closing id only; repeated rows
     are packed each.
     """
+    from tokenizers import Tokenizer
+
     spark = documents.sparkSession
-    kind = WordTokenizer.at(tokenizer).kind
+    kind = _id_type(Tokenizer.from_file(tokenizer))  # not kept open here: only tasks encode
+    free_memory()
     tokenized = saved(documents.select(F.col("doc_id").cast("long"), text).mapInArrow(_tokenized(tokenizer), "doc_id long, key long, doc_tokens long, ids binary"))
     order = saved(tokenized.select("key", "doc_tokens"))
     total = order.agg(F.sum("doc_tokens")).first()[0] or 0

@@ -96,3 +96,9 @@ def test_pieces_put_the_documents_together_again(spark, tokenizer):
 
 def test_no_rows(spark, tokenizer):
     assert packing_report(spark.createDataFrame([], SCHEMA), tokenizer).count() == 0
+
+
+def test_only_tasks_keep_the_tokenizer_open(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(WordTokenizer, "_open", {})
+    assert packing_report(spark.createDataFrame([(1, "so be it")], SCHEMA), tokenizer).count() == 1
+    assert not WordTokenizer._open
