@@ -257,6 +257,27 @@ def test_split_writes_no_whole_hash_and_sorts_no_rows(spark, tmp_path, monkeypat
     assert writers == ["2"] and spark.conf.get(setting) == "0"  # with fewer writers than parts, Spark sorts
 
 
+def test_fits_of_many_users_do_not_shuffle_the_ratings(spark, tmp_path):
+    rows = [(u, i, float(1 + (u * i) % 9) / 2, 10**9 + u * 1000 + i) for u in range(60) for i in range(u % 9 + 1)]
+    spark.createDataFrame(rows, RATINGS_SCHEMA).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([("1::A Film (1990)::Drama",)], "line string").write.parquet(f"{tmp_path}/catalog_lines.parquet")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    study, before = RatingStudy(spark, str(tmp_path)), spark.conf.get(setting)
+    want = {r.lam: r.rmse for r in fit_effects(study.train_features, lams=(0.5, 2.0)).rmse_grid().collect()}
+    spark.conf.set(setting, "1000")  # too little for the effects of 60 users
+    try:
+        stored = study.rows_to_fit(2)
+        joined = stored.groupBy("user_id").count().join(stored, "user_id")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        columns = ("user_id", "item_id", "genres", "week", "rating")
+        assert sorted(stored.select(*columns).collect(), key=str) == sorted(study.train_features.select(*columns).collect(), key=str)
+        got = {r.lam: r.rmse for r in study.model((0.5, 2.0)).rmse_grid().collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got == pytest.approx(want)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("train_by_user")]
+
+
 # ------------------------------------------------------------------ history
 def test_merge_is_idempotent_and_current_rating_wins(spark):
     history = spark.createDataFrame(
