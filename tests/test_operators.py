@@ -295,6 +295,21 @@ def test_merge_is_idempotent_and_current_rating_wins(spark):
     assert (2, 20) not in current
 
 
+def test_a_large_feed_of_new_events_does_not_shuffle_the_history(spark):
+    history = spark.createDataFrame([(1, 10, 4.0, 100), (2, 20, None, 5), (3, 30, 2.0, 50)], RATINGS_SCHEMA)
+    events = spark.range(101, 400).selectExpr("id AS user_id", "10L AS item_id", "3.0D AS rating", "id AS ts").union(history.limit(1))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")  # room for the one event that isn't later than the history
+    try:
+        merged = merge_events(history, events)
+        assert "BroadcastHashJoin" in merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.count() == 3 + 299
+    finally:
+        spark.conf.set(setting, before)
+    assert merge_events(history.limit(0), events).count() == 300
+
+
 # ----------------------------------------------------------------- sampling
 def test_sample_keys_ignores_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") % 997).alias("user_id"))
