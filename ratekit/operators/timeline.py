@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 DAY = 86400
+PERIOD = 30 * DAY
 
 
 def utc_day(ts: str = "ts") -> Column:
@@ -13,38 +14,37 @@ def utc_day(ts: str = "ts") -> Column:
     return F.date_from_unix_date(F.floor(F.col(ts) / DAY).cast("int"))
 
 
-def earlier_ratings(ratings: DataFrame, key: str) -> DataFrame:
-    """``(key, ts, n, mean)`` for every time at which ``key`` has a rating: number and mean of those strictly before.
+def with_earlier(rows: DataFrame, ratings: DataFrame, key: str, n: str, mean: str) -> DataFrame:
+    """``rows``, which are ``ratings`` with further columns, with number ``n`` and ``mean`` of those of the same ``key`` strictly before each.
 
-    Running sums go over the days of a key first and then over the times within a day, so the
-    ratings of a blockbuster item are spread by day, not gathered in one task.
+    Sums over the earlier periods of a key are joined to running sums within its periods, so the ratings of a blockbuster item
+    are spread by period, not gathered in one task.  The ratings themselves are shuffled once.
     """
-    times = ratings.groupBy(key, "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")).withColumn("_day", F.floor(F.col("ts") / DAY))
-    days = times.groupBy(key, "_day").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    columns, period = rows.columns, F.floor(F.col("ts") / PERIOD).alias("_period")
+    rows = rows.select("*", period)
 
-    def before(order: str, *parts: str) -> tuple[Column, Column]:
-        rows = Window.partitionBy(*parts).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("n").over(rows), F.lit(0)), F.coalesce(F.sum("s").over(rows), F.lit(0.0))
+    def before(window: WindowSpec, count: Column, total: Column) -> dict[str, Column]:
+        return {"_n": F.coalesce(count.over(window), F.lit(0)), "_s": F.coalesce(total.over(window), F.lit(0.0))}
 
-    n, s = before("_day", key)
-    days = days.select(key, "_day", n.alias("_n"), s.alias("_s"))
-    n, s = before("ts", key, "_day")
-    total = F.col("_n") + F.col("n")
-    return times.select(key, "_day", "ts", n.alias("n"), s.alias("s")).join(days, [key, "_day"]).select(
-        key, "ts", total.alias("n"), F.try_divide(F.col("_s") + F.col("s"), total).alias("mean")
-    )
+    periods = ratings.groupBy(key, period).agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+    sums = before(earlier, F.sum("_n"), F.sum("_s"))
+    periods = periods.select(key, "_period", sums["_n"].alias("_past_n"), sums["_s"].alias("_past_s"))
+    within = Window.partitionBy(key, "_period").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns(before(within, F.count(F.lit(1)), F.sum("rating"))).join(periods, [key, "_period"], "left")
+    total = F.col("_past_n") + F.col("_n")
+    return rows.select(*columns, total.alias(n), F.try_divide(F.col("_past_s") + F.col("_s"), total).alias(mean))
 
 
 def with_earlier_ratings(ratings: DataFrame) -> DataFrame:
     """``ratings`` with ``user_n``, ``user_avg``, ``item_n`` and ``item_avg``: what came before each, without leakage.
 
-    Ratings of the same second don't see each other.
+    Ratings of the same second don't see each other.  Those without a user, an item or a time are left out, but one without a user
+    still counts for its item, and the other way round.
     """
-    out = ratings
-    for key in ("user_id", "item_id"):
-        name = key.removesuffix("_id")
-        out = out.join(earlier_ratings(ratings, key).withColumnsRenamed({"n": f"{name}_n", "mean": f"{name}_avg"}), [key, "ts"])
-    return out.select(*ratings.columns, "user_n", "user_avg", "item_n", "item_avg")
+    ratings = ratings.where(F.col("ts").isNotNull())
+    by_user = with_earlier(ratings, ratings, "user_id", "user_n", "user_avg")
+    return with_earlier(by_user, ratings, "item_id", "item_n", "item_avg").where("user_id IS NOT NULL AND item_id IS NOT NULL")
 
 
 def daily_users(ratings: DataFrame, precision: int = 14) -> DataFrame:

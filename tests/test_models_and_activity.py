@@ -16,6 +16,7 @@ from ratekit.operators.effects import fit_effects
 from ratekit.operators.factorize import predict_factors
 from ratekit.operators.joint import fit_jointly
 from ratekit.operators.similar import similar_items
+from ratekit.operators.timeline import with_earlier_ratings
 from ratekit.plans import activity_reports, factor_reports, feed_reports, model_reports
 from ratekit.plans.activity_reports import EXACT_ACTIVE_USERS
 from test_queries_match_sql import MODULES
@@ -129,6 +130,22 @@ def test_only_the_best_matches_of_an_item_leave_a_task(spark, monkeypatch):
     assert sent == [120]
 
 
+def test_earlier_ratings_match_brute_force_with_few_shuffles(spark):
+    """Made-up ratings with repeats, equal times, periods without ratings and missing ids."""
+    random.seed(5)
+    rows = [(random.randrange(6), random.randrange(4), random.randrange(1, 11) / 2, random.randrange(12) * 900_000) for _ in range(150)]
+    rows += rows[:5] + [(None, 1, 5.0, 0), (2, None, 1.0, 0)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double, ts long")
+    want = []
+    for r in rows:
+        if None not in r:
+            past = [[x[2] for x in rows if x[k] == r[k] and x[3] < r[3]] for k in (0, 1)]
+            want.append((*r, *(v for p in past for v in (len(p), sum(p) / len(p) if p else None))))
+    got = with_earlier_ratings(ratings)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Scan ExistingRDD") == 3  # the ratings, and two tables of sums
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_active_users_are_close(spark, data_root, folder):
     data = os.path.join(data_root, folder)
