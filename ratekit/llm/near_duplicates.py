@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from ratekit.llm.components import components
 from ratekit.llm.fingerprints import mix, rolling, word_values
 from ratekit.llm.texts import FOLD, as_bytes, free_memory, free_name, saved
+from ratekit.session import LOOKUP_BYTES
 
 U64 = np.uint64
 SHINGLE = 5
 SIMILARITY = 0.8
 BROADCAST_PAIRS = 200_000  # of some 60 bytes each
+ID_BYTES, KEY_BYTES = 48, 130  # of a row with an id, or with an id and a text key, in a broadcast table
 CELL = 400  # texts of a large bucket that are compared with as many others in one go
 HELD_CELLS = 4_000_000  # of four bytes
 BANDS, ROWS = 25, 5  # a pair at 0.8 shares no band once in 20,000 times
@@ -151,6 +153,12 @@ def similarity(a: str, b: str):
     return F.arrow_udf(udf, "double")(a, b)
 
 
+def _to_look_up(rows: DataFrame, row_bytes: int) -> DataFrame:
+    """``rows`` saved, and broadcast if their number allows, so that a join with them doesn't shuffle whole texts."""
+    rows = saved(rows)
+    return F.broadcast(rows) if rows.count() * row_bytes <= LOOKUP_BYTES else rows
+
+
 def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     """Components of the different texts: (node, component)."""
     # with each band, 16 bits of each of the next three
@@ -162,7 +170,7 @@ def _links(documents: DataFrame, text: str, sketches: DataFrame) -> DataFrame:
     wanted = members.select("node").distinct().join(sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
     texts = documents.select(F.col("doc_id").cast("long"), F.col(text).alias("text"))
     unnamed = texts.where("doc_id is null").select("text")  # a join on doc_id doesn't find these
-    texts = texts.join(wanted.select("doc_id").distinct(), "doc_id").select("text").union(unnamed)
+    texts = texts.join(_to_look_up(wanted.select("doc_id").distinct(), ID_BYTES), "doc_id").select("text").union(unnamed)
     bags = saved(texts.mapInArrow(_bags, "node binary, bag binary").dropDuplicates(["node"]))
 
     labels = saved(members.select("node", F.col("node").alias("component")).distinct())
@@ -278,10 +286,12 @@ def drop_near_duplicates(documents: DataFrame, text: str = "text") -> DataFrame:
         return _text_keys(batches)
 
     node, gone_id, dropped = (free_name(documents, n) for n in ("text_key", "dropped_id", "dropped_key"))
-    classes = _classes(documents, text)
-    gone = classes.where("not kept").select(F.col("doc_id").alias(gone_id), F.col("node").alias(dropped)).distinct()
+    classes = saved(_classes(documents, text).select("doc_id", "node", "kept"))
+    gone = _to_look_up(classes.where("not kept").select(F.col("doc_id").alias(gone_id), F.col("node").alias(dropped)).distinct(), KEY_BYTES)
     keyed = documents.withColumn(node, F.arrow_udf(udf, "binary")(text))
     same = F.col("doc_id").cast("long").eqNullSafe(F.col(gone_id)) & (F.col(node) == F.col(dropped))
     left = keyed.join(gone, same, "left_anti")
+    if classes.where("kept AND node IS NOT NULL").groupBy("doc_id", "node").count().where("count > 1").isEmpty():
+        return left.select(*documents.columns)
     worded = left.where(F.col(node).isNotNull()).dropDuplicates(["doc_id", node])
     return worded.union(left.where(F.col(node).isNull())).select(*documents.columns)

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 from brute import words
 
+from ratekit.llm import near_duplicates
 from ratekit.llm.components import components
 from ratekit.llm.near_duplicates import bag, drop_near_duplicates, group_near_duplicates, signatures
 
@@ -104,3 +105,13 @@ def test_components_of_chains_and_stars(spark):
     for small in (0, 1000):  # by star contractions, and in one task
         got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), small).collect()}
         assert got == {**{i: 0 for i in range(1, 41)}, **{i: 100 for i in range(101, 160)}}
+
+
+def test_whole_texts_are_shuffled_only_where_the_dropped_rows_are_many(spark, monkeypatch):
+    documents = spark.createDataFrame(corpus(), SCHEMA)
+    kept = drop_near_duplicates(documents)
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(kept) == 0
+    monkeypatch.setattr(near_duplicates, "LOOKUP_BYTES", 0)
+    joined = drop_near_duplicates(documents)
+    assert sorted(r.doc_id for r in joined.collect()) == sorted(r.doc_id for r in kept.collect())
