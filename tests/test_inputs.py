@@ -1,5 +1,7 @@
 """Changed, foldered and oddly written inputs."""
 
+import pyarrow.parquet as pq
+
 from ratekit.operators.effects import fit_effects
 from ratekit.plans import history_reports, stream_reports
 from ratekit.plans.study import RatingStudy
@@ -53,3 +55,11 @@ def test_runs_into_one_folder_keep_their_results(spark, small_dir, tmp_path):
     runs = [RatingStudy(spark, small_dir, work_dir=str(tmp_path)) for _ in range(2)]
     first, second = (run.items.orderBy("item_id").collect() for run in runs)
     assert first == second and len(list(tmp_path.iterdir())) == 2
+
+
+def test_many_titles_are_stored_once_each(spark, small_dir, tmp_path):
+    titles = spark.range(0, 240_000, 1, 1).selectExpr("concat('A title of many letters ', id % if(id % 2 = 0, 1000, 120000)) AS title")
+    study = RatingStudy(spark, small_dir, work_dir=str(tmp_path))
+    assert study.write("titles", titles).distinct().count() == 60_500
+    (part,) = tmp_path.glob("*/titles/*.parquet")
+    assert "PLAIN" not in pq.ParquetFile(part).metadata.row_group(0).column(0).encodings
